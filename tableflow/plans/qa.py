@@ -294,3 +294,143 @@ def cast_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_questions(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 20231101) -> DataFrame:
     """Each raw question row kept independently with probability ``fraction``."""
     return read_table(spark, tables_dir, "questions").sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# Each constant states a report's result in DuckDB SQL over views named after
+# the tables; tests compare the Spark result with it.
+
+# DuckDB form of lenient_int and lenient_date ({x} is the column).
+_NUMBER_RE = r"^[ \t\r\n]*([+-]?)([0-9]*)(\.[0-9]*)?[ \t\r\n]*$"
+_DATE_RE = r"^[ \t\r\n]*([0-9]{4})(-([0-9]{1,2})(-([0-9]{1,2}))?)?([ \t\r\n]*$|[T ])"
+_SQL_INT = (
+    "(CASE WHEN regexp_matches({x}, '" + _NUMBER_RE + "') "
+    "AND (regexp_extract({x}, '" + _NUMBER_RE + "', 2) <> '' OR regexp_extract({x}, '" + _NUMBER_RE + "', 3) <> '') "
+    "THEN TRY_CAST(regexp_extract({x}, '" + _NUMBER_RE + "', 1) || "
+    "CASE WHEN regexp_extract({x}, '" + _NUMBER_RE + "', 2) = '' THEN '0' "
+    "ELSE regexp_extract({x}, '" + _NUMBER_RE + "', 2) END AS INTEGER) END)"
+)
+_SQL_DATE = (
+    "(CASE WHEN regexp_matches({x}, '" + _DATE_RE + "') "
+    "THEN TRY_CAST(regexp_extract({x}, '" + _DATE_RE + "', 1) || '-' || "
+    "lpad(coalesce(nullif(regexp_extract({x}, '" + _DATE_RE + "', 3), ''), '1'), 2, '0') || '-' || "
+    "lpad(coalesce(nullif(regexp_extract({x}, '" + _DATE_RE + "', 5), ''), '1'), 2, '0') AS DATE) END)"
+)
+
+
+def sql_int(column: str) -> str:
+    """DuckDB expression equal to :func:`lenient_int` of ``column``."""
+    return _SQL_INT.replace("{x}", column)
+
+
+def sql_date(column: str) -> str:
+    """DuckDB expression equal to :func:`lenient_date` of ``column``."""
+    return _SQL_DATE.replace("{x}", column)
+
+
+ANSWERS_PER_QUESTION_SQL = """
+WITH q AS (SELECT Id, count(*) AS m FROM questions WHERE Id IS NOT NULL GROUP BY Id),
+     a AS (SELECT ParentId, count(*) AS n FROM answers WHERE Id IS NOT NULL AND ParentId IS NOT NULL GROUP BY ParentId)
+SELECT q.Id AS Id, CAST(m * n AS BIGINT) AS number_of_answers FROM q JOIN a ON q.Id = a.ParentId
+"""
+
+ANSWERS_PER_QUESTION_PREVIEW_SQL = f"""
+SELECT * FROM ({ANSWERS_PER_QUESTION_SQL}) ORDER BY Id LIMIT 20
+"""
+
+TOP_ANSWERED_QUESTIONS_SQL = f"""
+SELECT Id, number_of_answers, CAST(row_number() OVER (ORDER BY number_of_answers DESC, Id) AS INTEGER) AS rank
+FROM ({ANSWERS_PER_QUESTION_SQL}) ORDER BY number_of_answers DESC, Id LIMIT 20
+"""
+
+HEAVY_HITTER_QUESTIONS_SQL = """
+WITH a AS (SELECT ParentId FROM answers WHERE Id IS NOT NULL AND ParentId IS NOT NULL)
+SELECT ParentId, CAST(count(*) AS DOUBLE) AS answers FROM a GROUP BY ParentId
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM a)
+"""
+
+UNANSWERED_QUESTIONS_SQL = """
+SELECT DISTINCT Id FROM questions WHERE Id IS NOT NULL
+AND Id NOT IN (SELECT ParentId FROM answers WHERE Id IS NOT NULL AND ParentId IS NOT NULL)
+"""
+
+ORPHAN_ANSWERS_SQL = """
+SELECT Id, ParentId, CreationDate FROM answers
+WHERE ParentId IS NOT NULL AND ParentId NOT IN (SELECT Id FROM questions WHERE Id IS NOT NULL)
+"""
+
+DISTINCT_ANSWERS_PER_QUESTION_SQL = """
+SELECT ParentId AS Id, count(DISTINCT Id) AS answers FROM answers
+WHERE Id IS NOT NULL AND ParentId IN (SELECT Id FROM questions WHERE Id IS NOT NULL)
+GROUP BY ParentId
+"""
+
+QUESTION_ANSWER_JOIN_SQL = """
+SELECT q.Id AS Id, q.Title AS Title, a.Id AS answer_id, a.OwnerUserId AS answer_owner, a.CreationDate AS answer_created
+FROM questions q JOIN answers a ON a.ParentId = q.Id WHERE q.Id IS NOT NULL AND a.Id IS NOT NULL
+"""
+
+DUPLICATE_QUESTION_IDS_SQL = """
+SELECT Id, count(*) AS copies,
+       count(DISTINCT (Id, OwnerUserId, CreationDate, ClosedDate, Score, Title, Body)) AS versions
+FROM questions WHERE Id IS NOT NULL GROUP BY Id HAVING count(*) >= 2
+"""
+
+QUESTIONS_NORMALISE_SQL = f"""
+SELECT Id, {sql_int('OwnerUserId')} AS OwnerUserId, {sql_date('CreationDate')} AS CreationDate,
+       {sql_date('ClosedDate')} AS ClosedDate, Score, Title, Body
+FROM questions
+"""
+
+ANSWERS_NORMALISE_SQL = f"""
+SELECT Id, {sql_int('OwnerUserId')} AS OwnerUserId, {sql_date('CreationDate')} AS CreationDate, ParentId, Score, Body
+FROM answers
+"""
+
+CAST_FAILURE_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS rows,
+       count(*) FILTER (WHERE {column} IS NULL) AS raw_null,
+       count(*) FILTER (WHERE trim({column}, ' \t\r\n') = 'NA') AS na,
+       count(*) FILTER (WHERE {column} IS NOT NULL AND trim({column}, ' \t\r\n') <> 'NA' AND {conv} IS NULL) AS failed
+FROM {table}"""
+    for table, column, conv in [
+        ("questions", "OwnerUserId", sql_int("OwnerUserId")),
+        ("questions", "CreationDate", sql_date("CreationDate")),
+        ("questions", "ClosedDate", sql_date("ClosedDate")),
+        ("answers", "OwnerUserId", sql_int("OwnerUserId")),
+        ("answers", "CreationDate", sql_date("CreationDate")),
+    ]
+)
+
+ANSWERS_PER_DAY_SQL = f"""
+SELECT {sql_date('CreationDate')} AS day, count(*) AS answers FROM answers
+WHERE {sql_date('CreationDate')} IS NOT NULL GROUP BY 1
+"""
+
+QUESTIONS_CLOSED_PER_DAY_SQL = f"""
+SELECT {sql_date('ClosedDate')} AS day, count(*) AS closed FROM questions
+WHERE {sql_date('ClosedDate')} IS NOT NULL GROUP BY 1
+"""
+
+QUESTIONS_PER_WEEKDAY_SQL = f"""
+SELECT lower(dayname({sql_date('CreationDate')})) AS day, count(*) AS questions FROM questions
+WHERE {sql_date('CreationDate')} IS NOT NULL GROUP BY 1
+"""
+
+QUESTIONS_PER_OWNER_SQL = f"""
+SELECT {sql_int('OwnerUserId')} AS OwnerUserId, count(*) AS questions FROM questions
+WHERE {sql_int('OwnerUserId')} IS NOT NULL GROUP BY 1
+"""
+
+ANSWERS_PER_OWNER_SQL = f"""
+SELECT {sql_int('OwnerUserId')} AS OwnerUserId, count(*) AS answers, count(DISTINCT ParentId) AS questions
+FROM answers WHERE {sql_int('OwnerUserId')} IS NOT NULL GROUP BY 1
+"""
+
+OWNER_ACTIVITY_SQL = f"""
+WITH o AS (
+  SELECT {sql_int('OwnerUserId')} AS owner, 1 AS q FROM questions
+  UNION ALL SELECT {sql_int('OwnerUserId')} AS owner, 0 AS q FROM answers)
+SELECT owner AS OwnerUserId, CAST(sum(q) AS BIGINT) AS questions, CAST(sum(1 - q) AS BIGINT) AS answers
+FROM o WHERE owner IS NOT NULL GROUP BY owner
+"""

@@ -312,3 +312,140 @@ def replay_day(spark: SparkSession, daily: DataFrame, users_root: str, day: dt.d
     previous = read_snapshot(spark, users_root, version=version - 1)
     batch = daily.filter(F.col("local_day") == F.lit(day)).drop("local_day")
     publish_snapshot(apply_users(previous, batch), users_root, version=version)
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# Each constant states a report's result in DuckDB SQL over views named after
+# the tables; tests compare the Spark result with it.
+
+_FIELD_PATHS = {
+    "firstname": "$.results[0].name.first",
+    "lastname": "$.results[0].name.last",
+    "country": "$.results[0].location.country",
+    "username": "$.results[0].login.username",
+    "password": "$.results[0].login.password",
+    "email": "$.results[0].email",
+}
+_ALL_PRESENT = " AND ".join(f"{c} IS NOT NULL" for c in USER_COLUMNS)
+_MISSING = "concat_ws(',', " + ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in USER_COLUMNS) + ")"
+
+# decoded(seq, fetched_at, landed_at, body, local_day, decodes, n_results, six columns, valid, reason)
+DECODED_RESPONSES_CTE = (
+    """decoded_0 AS (
+  SELECT seq, fetched_at, landed_at, body,
+         CAST(timezone('UTC', fetched_at) + INTERVAL 7 HOUR AS DATE) AS local_day,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS decodes
+  FROM responses),
+decoded_1 AS (
+  SELECT *,
+         CASE WHEN decodes AND json_type(body, '$.results') = 'ARRAY'
+              THEN CAST(json_array_length(body, '$.results') AS INTEGER) END AS n_results,
+"""
+    + ",\n".join(f"         CASE WHEN decodes THEN json_extract_string(body, '{p}') END AS {c}" for c, p in _FIELD_PATHS.items())
+    + f"""
+  FROM decoded_0),
+decoded AS (
+  SELECT *,
+         decodes AND coalesce(n_results > 0, false) AND {_ALL_PRESENT} AS valid,
+         CASE WHEN NOT decodes THEN 'undecodable'
+              WHEN NOT coalesce(n_results > 0, false) THEN 'no_result'
+              WHEN NOT ({_ALL_PRESENT}) THEN {_MISSING} END AS reason
+  FROM decoded_1)"""
+)
+
+_COLS = ", ".join(USER_COLUMNS)
+
+RESPONSE_SCAN_SQL = f"""
+WITH {DECODED_RESPONSES_CTE}
+SELECT seq, fetched_at, CASE WHEN coalesce(n_results > 0, false) THEN email END AS first_email FROM decoded
+"""
+
+RESPONSE_DECODE_SQL = f"""
+WITH {DECODED_RESPONSES_CTE}
+SELECT seq, CASE WHEN NOT decodes THEN 'undecodable' WHEN coalesce(n_results > 0, false) THEN 'ok' ELSE 'no_result' END AS status,
+       n_results
+FROM decoded
+"""
+
+RESPONSE_FLATTEN_SQL = f"""
+WITH {DECODED_RESPONSES_CTE}
+SELECT seq, {_COLS} FROM decoded WHERE decodes AND coalesce(n_results > 0, false)
+"""
+
+USER_VALIDATE_SQL = f"""
+WITH {DECODED_RESPONSES_CTE}
+SELECT seq, valid, reason FROM decoded
+"""
+
+STAGED_USERS_SQL = f"""
+WITH {DECODED_RESPONSES_CTE}
+SELECT seq, {_COLS} FROM decoded WHERE valid
+"""
+
+
+def _upsert_sql(batch_filter: str, stored: str = "users") -> str:
+    return f"""
+WITH {DECODED_RESPONSES_CTE},
+latest AS (
+  SELECT {_COLS} FROM decoded WHERE valid AND ({batch_filter})
+  QUALIFY row_number() OVER (PARTITION BY email ORDER BY seq DESC, {_COLS}) = 1)
+SELECT {_COLS} FROM latest
+UNION ALL
+SELECT {_COLS} FROM {stored} WHERE email NOT IN (SELECT email FROM latest)
+"""
+
+
+USER_INGEST_SQL = _upsert_sql("true")
+
+USERS_UPSERT_SQL = _upsert_sql(
+    "fetched_at >= TIMESTAMPTZ '2023-12-01 00:00:00+00' AND fetched_at < TIMESTAMPTZ '2024-01-01 00:00:00+00'"
+)
+
+USER_INGEST_BACKFILL_SQL = _upsert_sql(
+    "local_day >= DATE '2023-11-01' AND local_day < DATE '2024-02-01' "
+    "AND local_day NOT IN (SELECT run_day FROM finished_days WHERE run_day IS NOT NULL)"
+)
+
+USER_CHANGES_SQL = f"""
+WITH {DECODED_RESPONSES_CTE},
+latest AS (
+  SELECT {_COLS} FROM decoded WHERE valid
+  QUALIFY row_number() OVER (PARTITION BY email ORDER BY seq DESC, {_COLS}) = 1)
+SELECT coalesce(l.email, u.email) AS email,
+       CASE WHEN u.email IS NULL THEN 'inserted'
+            WHEN l.email IS NOT NULL AND (l.firstname IS DISTINCT FROM u.firstname OR l.lastname IS DISTINCT FROM u.lastname
+                 OR l.country IS DISTINCT FROM u.country OR l.username IS DISTINCT FROM u.username
+                 OR l.password IS DISTINCT FROM u.password) THEN 'updated'
+            ELSE 'unchanged' END AS change
+FROM latest l FULL OUTER JOIN users u ON l.email = u.email
+"""
+
+USERS_PER_COUNTRY_SQL = f"""
+SELECT country, count(*) AS users FROM ({USER_INGEST_SQL}) GROUP BY country
+"""
+
+EMAIL_CASE_COLLISIONS_SQL = f"""
+WITH {DECODED_RESPONSES_CTE},
+exact AS (SELECT email FROM users UNION SELECT email FROM decoded WHERE valid)
+SELECT lower(trim(email)) AS folded, count(*) AS variants FROM exact GROUP BY 1 HAVING count(*) >= 2
+"""
+
+REJECTED_RESPONSES_BY_REASON_SQL = f"""
+WITH {DECODED_RESPONSES_CTE}
+SELECT local_day, reason, count(DISTINCT seq) AS fetches FROM decoded WHERE NOT valid GROUP BY local_day, reason
+"""
+
+RESPONSES_PER_LOCAL_DAY_SQL = f"""
+WITH {DECODED_RESPONSES_CTE}
+SELECT local_day, count(DISTINCT seq) AS fetches, count(DISTINCT seq) FILTER (WHERE valid) AS valid
+FROM decoded GROUP BY local_day
+"""
+
+LATE_RESPONSES_SQL = """
+WITH first AS (
+  SELECT seq, min(landed_at) AS landed_at, min(CAST(timezone('UTC', fetched_at) + INTERVAL 7 HOUR AS DATE)) AS local_day
+  FROM responses GROUP BY seq),
+runs AS (SELECT run_day, max(finished_at) AS last_run FROM finished_days GROUP BY run_day)
+SELECT seq, local_day, landed_at, last_run FROM first JOIN runs ON first.local_day = runs.run_day
+WHERE landed_at > last_run
+"""
