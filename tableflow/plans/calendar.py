@@ -103,3 +103,33 @@ def daily_backfill_catchup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_backfill_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _backfill(spark, tables_dir, catchup=False)
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+RESPONSE_WEEKDAY_SQL = """
+SELECT seq, lower(dayname(timezone('UTC', fetched_at))) AS day FROM responses
+"""
+
+RESPONSE_LOCAL_DAY_SQL = """
+SELECT seq, fetched_at, CAST(timezone('UTC', fetched_at) + INTERVAL 7 HOUR AS DATE) AS local_day FROM responses
+"""
+
+WEEKDAY_ROUTE_SQL = """
+SELECT seq, fetched_at, lower(dayname(timezone('UTC', fetched_at))) AS day,
+       'task_for_' || lower(dayname(timezone('UTC', fetched_at))) AS route
+FROM responses WHERE lower(dayname(timezone('UTC', fetched_at))) <> 'sunday'
+"""
+
+
+def _backfill_sql(first_day: str) -> str:
+    return f"""
+WITH r AS (SELECT seq, fetched_at, CAST(timezone('UTC', fetched_at) + INTERVAL 7 HOUR AS DATE) AS local_day, body FROM responses)
+SELECT seq, fetched_at, local_day, body FROM r
+WHERE local_day >= DATE '{first_day}' AND local_day < DATE '2024-02-01'
+  AND local_day NOT IN (SELECT run_day FROM finished_days WHERE run_day IS NOT NULL)
+"""
+
+
+DAILY_BACKFILL_CATCHUP_SQL = _backfill_sql("2023-11-01")
+DAILY_BACKFILL_LATEST_SQL = _backfill_sql("2024-01-31")

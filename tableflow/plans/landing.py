@@ -137,3 +137,11 @@ def qa_etl_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{workdir}/quarantine",
         f"{workdir}/parsed",
     )
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+SKIP_LOADED_FILES_SQL = """
+SELECT path, modified_at, size_bytes FROM landed_files
+WHERE path NOT IN (SELECT path FROM loaded_inputs WHERE path IS NOT NULL)
+"""

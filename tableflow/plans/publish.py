@@ -152,3 +152,20 @@ def users_table_ensure(spark: SparkSession, tables_dir: str) -> DataFrame:
     table_ensure(spark, root, USERS_SCHEMA_REQUIRED)
     insert_required(spark, root, read_table(spark, tables_dir, "users"), list(USER_COLUMNS))
     return table_ensure(spark, root, USERS_SCHEMA_REQUIRED)
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+RAW_QUESTIONS_SQL = """
+SELECT Id, OwnerUserId, CreationDate, ClosedDate, Score, Title, Body FROM questions
+"""
+
+QUESTIONS_TABLE_REPLACE_SQL = """
+SELECT Id, OwnerUserId, CreationDate, ClosedDate, Score, Title, Body FROM questions WHERE Score > 0
+"""
+
+USERS_TABLE_ENSURE_SQL = """
+SELECT firstname, lastname, country, username, password, email FROM users
+WHERE firstname IS NOT NULL AND lastname IS NOT NULL AND country IS NOT NULL
+  AND username IS NOT NULL AND password IS NOT NULL AND email IS NOT NULL
+"""

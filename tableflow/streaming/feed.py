@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tableflow.functions.calendar import local_day, local_midnight
 from tableflow.functions.responses import decode_bodies
 from tableflow.plans.calendar import ROUTED_SCHEMA, routed
+from tableflow.plans.users import DECODED_RESPONSES_CTE
 from tableflow.sources.tables import RESPONSES_SCHEMA
 from tableflow.streaming.batches import new_keys_only, read_batches, run_until_caught_up, write_batch
 
@@ -106,3 +107,32 @@ def route_feed(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     run_until_caught_up(writer, checkpoint)
     spark = stream.sparkSession
     return spark.read.schema(ROUTED_SCHEMA).parquet(out).select("seq", "fetched_at", "day", "route")
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+RESPONSES_DEDUP_SQL = """
+SELECT seq, arg_min(fetched_at, landed_at) AS fetched_at, min(landed_at) AS landed_at, arg_min(body, landed_at) AS body
+FROM responses GROUP BY seq
+"""
+
+RESPONSES_PER_DAY_SQL = """
+WITH f AS (
+  SELECT seq, min(landed_at) AS landed_at, min(CAST(timezone('UTC', fetched_at) + INTERVAL 7 HOUR AS DATE)) AS local_day
+  FROM responses GROUP BY seq),
+c AS (
+  SELECT local_day,
+         timezone('UTC', landed_at) <= CAST(local_day + INTERVAL 2 DAY AS TIMESTAMP) - INTERVAL 7 HOUR AS on_time
+  FROM f)
+SELECT local_day, count(*) FILTER (WHERE on_time) AS on_time, count(*) FILTER (WHERE NOT on_time) AS late
+FROM c GROUP BY local_day
+"""
+
+REJECTED_RESPONSES_SQL = (
+    "WITH "
+    + DECODED_RESPONSES_CTE
+    + """
+SELECT seq, arg_min(fetched_at, landed_at) AS fetched_at, arg_min(reason, landed_at) AS reason
+FROM decoded WHERE NOT valid GROUP BY seq
+"""
+)
