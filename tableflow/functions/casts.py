@@ -16,14 +16,19 @@ from pyspark.sql import functions as F
 # White space that surrounds a value: space, tab, carriage return, line feed.
 _WS = r"[ \t\r\n]*"
 
-# Optional sign, integer digits, optional fraction.  At least one digit or the
-# decimal point must be present ('.' alone is zero, '-' alone is not a number).
-_NUMBER = rf"^{_WS}([+-]?)([0-9]*)(\.[0-9]*)?{_WS}$"
+# Optional sign, integer digits, optional fraction.  The lookahead demands a
+# digit or the decimal point after the sign ('.' alone is zero, '-' alone is
+# not a number).  Rewritten to sign, '0', digits: '12.9' -> '012',
+# '-.5' -> '-0', so the integer cast truncates toward zero.
+_NUMBER = rf"^{_WS}([+-]?)(?=[0-9.])([0-9]*)(?:\.[0-9]*)?{_WS}$"
+_NUMBER_AS_INT = "$10$2"  # group 1, a literal '0', group 2
 
 # A four digit year, optionally '-' and a one or two digit month, optionally
 # '-' and a one or two digit day; then the end, or 'T' or a space followed by
 # anything (a time, an offset, junk).  (?s) lets the tail span lines.
+# Rewritten to 'yyyy|m|d' with empty parts for a missing month or day.
 _DATE = rf"(?s)^{_WS}([0-9]{{4}})(?:-([0-9]{{1,2}})(?:-([0-9]{{1,2}}))?)?(?:{_WS}$|[T ].*$)"
+_DATE_PARTS = "$1|$2|$3"
 
 
 def lenient_int(col: Column | str) -> Column:
@@ -32,15 +37,14 @@ def lenient_int(col: Column | str) -> Column:
     ``' 7 '`` is 7, ``'12.9'`` is 12, ``'-3.9'`` is -3, ``'.5'`` and ``'.'``
     are 0.  Values outside the 32-bit range and anything else (``'NA'``,
     ``''``, ``'-'``, ``'1e3'``, ``'1,000'``) are null.
+
+    One regular-expression pass: a matching value is rewritten to its
+    integer digits, and only rewritten values (which always differ from the
+    input) are cast.
     """
     c = F.col(col) if isinstance(col, str) else col
-    matches = c.rlike(_NUMBER)
-    sign = F.regexp_extract(c, _NUMBER, 1)
-    digits = F.regexp_extract(c, _NUMBER, 2)
-    point = F.regexp_extract(c, _NUMBER, 3)
-    has_number = (F.length(digits) > 0) | (F.length(point) > 0)
-    whole = F.concat(sign, F.when(F.length(digits) > 0, digits).otherwise(F.lit("0")))
-    return F.when(matches & has_number, whole.try_cast("int")).cast("int")
+    digits = F.regexp_replace(c, _NUMBER, _NUMBER_AS_INT)
+    return F.when(digits != c, digits.try_cast("int")).cast("int")
 
 
 def lenient_date(col: Column | str) -> Column:
@@ -49,16 +53,20 @@ def lenient_date(col: Column | str) -> Column:
     The literal ``yyyy[-m[-d]]`` prefix counts; time and offset are ignored,
     so ``'2008-08-01T23:30:00-07:00'`` is 2008-08-01.  A missing month or day
     is 1.  Impossible dates (``'2011-02-30'``) and other text are null.
+
+    One regular-expression pass rewrites a matching value to ``yyyy|m|d``
+    (the rewrite always differs from the input); the parts are then padded
+    and cast, which rejects impossible dates.
     """
     c = F.col(col) if isinstance(col, str) else col
-    matches = c.rlike(_DATE)
-    year = F.regexp_extract(c, _DATE, 1)
-    month = F.regexp_extract(c, _DATE, 2)
-    day = F.regexp_extract(c, _DATE, 3)
+    parts = F.split(F.regexp_replace(c, _DATE, _DATE_PARTS), r"\|", 3)
+    month = F.get(parts, 1)
+    day = F.get(parts, 2)
     month = F.when(F.length(month) > 0, F.lpad(month, 2, "0")).otherwise(F.lit("01"))
     day = F.when(F.length(day) > 0, F.lpad(day, 2, "0")).otherwise(F.lit("01"))
-    text = F.concat_ws("-", year, month, day)
-    return F.when(matches, text.try_cast("date")).cast("date")
+    text = F.concat_ws("-", F.get(parts, 0), month, day)
+    matched = F.regexp_replace(c, _DATE, _DATE_PARTS) != c
+    return F.when(matched, text.try_cast("date")).cast("date")
 
 
 def whole_number(col: Column | str, data_type: str = "bigint") -> Column:

@@ -60,6 +60,62 @@ def child_counts(
     )
 
 
+def hot_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
+    """Keys holding at least ``min_share`` of the rows with a non-null ``key``.
+
+    Returns ``key`` and ``rows`` (its row count).  A grouped count with
+    partial aggregation; the population size is a scalar subquery.  At most
+    ``1 / min_share`` keys can qualify, so the result has a proven size
+    bound and may be broadcast.
+    """
+    rows = df.select(key).filter(F.col(key).isNotNull())
+    total = rows.select(F.count(F.lit(1))).scalar()
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    return counts.filter(F.col("rows") >= F.lit(min_share) * total)
+
+
+def salted_join(
+    big: DataFrame,
+    small: DataFrame,
+    big_key: str,
+    small_key: str,
+    how: str = "inner",
+    min_share: float = 0.001,
+    rows_per_task: int = 2_000_000,
+) -> DataFrame:
+    """Equi-join ``big`` to ``small`` with the hot keys of ``big`` split up.
+
+    Keys holding at least ``min_share`` of ``big`` (found by
+    :func:`hot_keys`: at most ``1 / min_share`` of them, so they are
+    broadcast) get ``ceil(rows / rows_per_task)`` salt buckets.  Each row of
+    ``big`` with a hot key takes a bucket from a hash of its values, so that
+    key's rows spread over as many tasks as its size needs; the rows of
+    ``small`` with a hot key are repeated once per bucket, all others keep
+    bucket 0 and join as usual.  The result equals
+    ``big.join(small, big_key == small_key, how)`` for ``how`` in
+    ``inner``, ``left``, ``left_semi`` and ``left_anti``.  Column names of
+    the two sides must not clash.
+    """
+    hot = hot_keys(big, big_key, min_share).select(
+        F.col(big_key).alias("_hot"), F.ceil(F.col("rows") / F.lit(rows_per_task)).cast("int").alias("_buckets")
+    )
+    hot = F.broadcast(hot)
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.col("_buckets"))
+    big_salted = (
+        big.join(hot, F.col(big_key) == F.col("_hot"), "left")
+        .withColumn("_salt", F.coalesce(bucket, F.lit(0)).cast("int"))
+        .drop("_hot", "_buckets")
+    )
+    copies = F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)
+    small_salted = (
+        small.join(hot, F.col(small_key) == F.col("_hot"), "left")
+        .withColumn("_salt_r", F.explode(copies))
+        .drop("_hot", "_buckets")
+    )
+    condition = (big_salted[big_key] == small_salted[small_key]) & (big_salted["_salt"] == small_salted["_salt_r"])
+    return big_salted.join(small_salted, condition, how).drop("_salt", "_salt_r")
+
+
 def parent_child_join(
     parents: DataFrame,
     children: DataFrame,
@@ -70,15 +126,16 @@ def parent_child_join(
     """Inner equi-join of child rows to their parent rows (every pair kept).
 
     Parent rows need a non-null key; child rows need a non-null reference
-    and, when ``child_id`` is given, a non-null id.  Skew on a hot parent is
-    left to adaptive execution, which splits an oversized join partition.
+    and, when ``child_id`` is given, a non-null id.  A parent that draws a
+    large share of the children is spread over many tasks by
+    :func:`salted_join`.
     """
     kid_filter = F.col(child_ref).isNotNull()
     if child_id is not None:
         kid_filter = kid_filter & F.col(child_id).isNotNull()
     left = parents.filter(F.col(parent_key).isNotNull())
     right = children.filter(kid_filter)
-    return left.join(right, left[parent_key] == right[child_ref], "inner")
+    return salted_join(right, left, child_ref, parent_key, "inner")
 
 
 def top_n(df: DataFrame, n: int, order: list[Column], rank_col: str | None = None) -> DataFrame:

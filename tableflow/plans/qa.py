@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tableflow.functions.calendar import weekday_name
 from tableflow.functions.casts import is_na, lenient_date, lenient_int
 from tableflow.operators.approx import approx_distinct, heavy_hitters, quantiles
-from tableflow.operators.relational import child_counts, parent_child_join, top_n
+from tableflow.operators.relational import child_counts, parent_child_join, salted_join, top_n
 from tableflow.sources.tables import read_table
 
 # ---------------------------------------------------------------- normalise
@@ -97,15 +97,21 @@ def unanswered_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct question ids that no answer with a non-null Id refers to."""
     questions, answers = _qa(spark, tables_dir)
     ids = questions.select("Id").filter(F.col("Id").isNotNull()).distinct()
-    refs = answers.filter(F.col("Id").isNotNull() & F.col("ParentId").isNotNull()).select(F.col("ParentId").alias("Id"))
+    # Distinct references first: the partial aggregate collapses a hot parent.
+    refs = answers.filter(F.col("Id").isNotNull() & F.col("ParentId").isNotNull()).select(F.col("ParentId").alias("Id")).distinct()
     return ids.join(refs, "Id", "left_anti")
 
 
 def orphan_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answer rows whose non-null ParentId matches no question Id."""
+    """Answer rows whose non-null ParentId matches no question Id.
+
+    Every answer row is kept or dropped individually, so a hot parent's rows
+    are spread over many tasks by a salted anti join.
+    """
     questions, answers = _qa(spark, tables_dir)
-    ids = questions.select(F.col("Id").alias("ParentId")).filter(F.col("ParentId").isNotNull()).distinct()
-    return answers.filter(F.col("ParentId").isNotNull()).join(ids, "ParentId", "left_anti").select("Id", "ParentId", "CreationDate")
+    ids = questions.select(F.col("Id").alias("_qid")).filter(F.col("_qid").isNotNull()).distinct()
+    kids = answers.filter(F.col("ParentId").isNotNull()).select("Id", "ParentId", "CreationDate")
+    return salted_join(kids, ids, "ParentId", "_qid", "left_anti")
 
 
 def distinct_answers_per_question(spark: SparkSession, tables_dir: str) -> DataFrame:
