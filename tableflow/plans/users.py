@@ -281,22 +281,29 @@ def user_ingest_backfill(
 
 
 def user_ingest_daily_replay(
-    spark: SparkSession, tables_dir: str, start: dt.date = SCHEDULE_START, until: dt.date = SCHEDULE_UNTIL
+    spark: SparkSession, tables_dir: str, start: dt.date = SCHEDULE_START, until: dt.date | None = None
 ) -> DataFrame:
     """Replay the daily runs in day order, one users snapshot per day.
 
     The valid flat users are first written once, partitioned by local day,
     so each day's run reads only its own partition.  Run ``d`` upserts that
     partition onto snapshot ``d - 1`` and publishes snapshot ``d``; a failed
-    day can be rerun alone from the snapshot before it.  The loop runs once
-    per calendar day of the schedule, not per row.
+    day can be rerun alone from the snapshot before it.  Without ``until``
+    the replay runs through the last local day that has a fetch, so the final
+    table equals a single ingest of the whole feed.  The loop runs once per
+    calendar day of the schedule, not per row.
     """
     workdir = run_dir(spark, "user_ingest_daily_replay")
     by_day = f"{workdir}/valid_by_day"
     flat = decoded(_with_local_day(_responses(spark, tables_dir))).filter(F.col("valid"))
-    flat = flat.filter((F.col("local_day") >= F.lit(start)) & (F.col("local_day") < F.lit(until)))
+    flat = flat.filter(F.col("local_day") >= F.lit(start))
+    if until is not None:
+        flat = flat.filter(F.col("local_day") < F.lit(until))
     flat.select("local_day", "seq", *USER_COLUMNS).write.mode("overwrite").partitionBy("local_day").parquet(by_day)
     daily = spark.read.schema(f"seq bigint, {USERS_SCHEMA}, local_day date").parquet(by_day)
+    if until is None:
+        last = daily.agg(F.max("local_day")).first()[0]
+        until = (last + dt.timedelta(days=1)) if last is not None else start
     users_root = f"{workdir}/users"
     publish_snapshot(read_table(spark, tables_dir, "users"), users_root, version=0)
     day, version = start, 0
