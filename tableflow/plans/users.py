@@ -131,8 +131,8 @@ def users_csv_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def users_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the valid fetches of December 2023 (UTC) to the stored users."""
     responses = _responses(spark, tables_dir)
-    start = F.to_utc_timestamp(F.lit("2023-12-01 00:00:00").cast("timestamp_ntz"), "UTC")
-    end = F.to_utc_timestamp(F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"), "UTC")
+    start = F.lit(dt.datetime(2023, 12, 1, tzinfo=dt.timezone.utc))
+    end = F.lit(dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc))
     december = responses.filter((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
     return apply_users(read_table(spark, tables_dir, "users"), flat_valid_users(december))
 
