@@ -36,11 +36,16 @@ def ingest_users_stream(stream: DataFrame, stored: DataFrame, workdir: str) -> D
         publish_snapshot(initial, users_root, version=0)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_bodies(batch)
-        write_batch(decoded.filter(~F.col("valid")).select("seq", "fetched_at", "reason"), f"{workdir}/quarantine", batch_id)
-        flat = decoded.filter(F.col("valid")).select("seq", *USER_COLUMNS)
-        previous = read_snapshot(spark, users_root, VERSIONED_USERS_SCHEMA, version=batch_id)
-        publish_snapshot(upsert_versioned(previous, flat, ["email"], "seq"), users_root, version=batch_id + 1)
+        # Decoded once and kept for both outputs of the batch.
+        decoded = decode_bodies(batch).select("seq", "fetched_at", "valid", "reason", *USER_COLUMNS).persist()
+        try:
+            rejected = decoded.filter(~F.col("valid")).select("seq", "fetched_at", "reason")
+            write_batch(rejected, f"{workdir}/quarantine", batch_id)
+            flat = decoded.filter(F.col("valid")).select("seq", *USER_COLUMNS)
+            previous = read_snapshot(spark, users_root, VERSIONED_USERS_SCHEMA, version=batch_id)
+            publish_snapshot(upsert_versioned(previous, flat, ["email"], "seq"), users_root, version=batch_id + 1)
+        finally:
+            decoded.unpersist()
 
     run_until_caught_up(stream.writeStream.foreachBatch(fold), f"{workdir}/checkpoint")
     return read_snapshot(spark, users_root, VERSIONED_USERS_SCHEMA).select(*USER_COLUMNS)
