@@ -255,6 +255,57 @@ def approx_distinct_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_distinct(owners, "owner", "owners")
 
 
+# ---------------------------------------------------------- answer timing
+
+
+def _question_dates(questions: DataFrame) -> DataFrame:
+    """Earliest normalised creation date per question Id (one row per Id)."""
+    return (
+        questions.filter(F.col("Id").isNotNull())
+        .groupBy("Id")
+        .agg(F.min(lenient_date("CreationDate")).alias("asked"))
+        .filter(F.col("asked").isNotNull())
+    )
+
+
+def first_answer_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from a question's creation to its first answer.
+
+    One row per question Id with at least one answer (non-null Id) whose
+    creation date normalises: ``asked`` is the earliest normalised creation
+    date of the question's rows, ``first_answer`` the earliest of its
+    answers, ``days`` the difference (negative when an answer is stamped
+    before its question).  Both sides are reduced to one row per Id before
+    the join, so a hot question costs nothing extra.
+    """
+    questions, answers = _qa(spark, tables_dir)
+    firsts = (
+        answers.filter(F.col("Id").isNotNull() & F.col("ParentId").isNotNull())
+        .groupBy(F.col("ParentId").alias("Id"))
+        .agg(F.min(lenient_date("CreationDate")).alias("first_answer"))
+        .filter(F.col("first_answer").isNotNull())
+    )
+    joined = _question_dates(questions).join(firsts, "Id")
+    return joined.select("Id", "asked", "first_answer", F.datediff("first_answer", "asked").alias("days"))
+
+
+def answers_before_question(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers whose normalised creation date precedes their question's.
+
+    One row per answer row (repeats kept, non-null Id and ParentId) whose
+    date is earlier than the question's earliest normalised creation date.
+    The question side is one row per Id; the answer side keeps every row, so
+    a hot question's answers are spread by a salted join.
+    """
+    questions, answers = _qa(spark, tables_dir)
+    rows = answers.filter(F.col("Id").isNotNull() & F.col("ParentId").isNotNull()).select(
+        "Id", "ParentId", lenient_date("CreationDate").alias("answered")
+    )
+    asked = _question_dates(questions).select(F.col("Id").alias("_qid"), "asked")
+    joined = salted_join(rows, asked, "ParentId", "_qid", "inner")
+    return joined.filter(F.col("answered") < F.col("asked")).select("Id", "ParentId", "answered", "asked")
+
+
 # ------------------------------------------------------------ data quality
 
 
@@ -440,3 +491,18 @@ WITH o AS (
 SELECT owner AS OwnerUserId, CAST(sum(q) AS BIGINT) AS questions, CAST(sum(1 - q) AS BIGINT) AS answers
 FROM o WHERE owner IS NOT NULL GROUP BY owner
 """
+
+FIRST_ANSWER_DELAY_SQL = f"""
+WITH q AS (SELECT Id, min({sql_date('CreationDate')}) AS asked FROM questions WHERE Id IS NOT NULL GROUP BY Id),
+     a AS (SELECT ParentId, min({sql_date('CreationDate')}) AS first_answer FROM answers
+           WHERE Id IS NOT NULL AND ParentId IS NOT NULL GROUP BY ParentId)
+SELECT q.Id AS Id, asked, first_answer, CAST(datediff('day', asked, first_answer) AS INTEGER) AS days
+FROM q JOIN a ON q.Id = a.ParentId WHERE asked IS NOT NULL AND first_answer IS NOT NULL
+"""
+
+ANSWERS_BEFORE_QUESTION_SQL = f"""
+WITH q AS (SELECT Id, min({sql_date('CreationDate')}) AS asked FROM questions WHERE Id IS NOT NULL GROUP BY Id)
+SELECT a.Id AS Id, a.ParentId AS ParentId, {sql_date('a.CreationDate')} AS answered, q.asked AS asked
+FROM answers a JOIN q ON a.ParentId = q.Id
+WHERE a.Id IS NOT NULL AND q.asked IS NOT NULL AND {sql_date('a.CreationDate')} < q.asked
+"""

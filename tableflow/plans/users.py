@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,13 +157,19 @@ def run_user_ingest(
     users_root = f"{workdir}/users"
     table_ensure(spark, users_root, USERS_SCHEMA)
     current = read_snapshot(spark, users_root).unionByName(stored.select(*USER_COLUMNS))
-    d = decoded(responses)
-    quarantine(d.filter(~F.col("valid")), f"{workdir}/quarantine")
-    flat = d.filter(F.col("valid")).select("seq", *USER_COLUMNS)
-    if staging == "csv":
-        staged = headerless_csv_stage(flat, f"{workdir}/staging", STAGED_SCHEMA)
-    else:
-        staged = json_stage(flat, f"{workdir}/staging", STAGED_SCHEMA)
+    # The bodies are parsed once; only the narrow decoded columns are kept
+    # (spilling to disk if needed) for the quarantine and the staging.
+    d = decoded(responses).select("seq", "fetched_at", "valid", "reason", *USER_COLUMNS)
+    d = d.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quarantine(d.filter(~F.col("valid")), f"{workdir}/quarantine")
+        flat = d.filter(F.col("valid")).select("seq", *USER_COLUMNS)
+        if staging == "csv":
+            staged = headerless_csv_stage(flat, f"{workdir}/staging", STAGED_SCHEMA)
+        else:
+            staged = json_stage(flat, f"{workdir}/staging", STAGED_SCHEMA)
+    finally:
+        d.unpersist()
     version = publish_snapshot(apply_users(current, staged), users_root)
     return read_snapshot(spark, users_root, version=version)
 

@@ -30,6 +30,8 @@ CASES = {
     "questions_per_owner": (qa.questions_per_owner, qa.QUESTIONS_PER_OWNER_SQL),
     "answers_per_owner": (qa.answers_per_owner, qa.ANSWERS_PER_OWNER_SQL),
     "owner_activity": (qa.owner_activity, qa.OWNER_ACTIVITY_SQL),
+    "first_answer_delay": (qa.first_answer_delay, qa.FIRST_ANSWER_DELAY_SQL),
+    "answers_before_question": (qa.answers_before_question, qa.ANSWERS_BEFORE_QUESTION_SQL),
     "answers_per_question_export": (publish.answers_per_question_export, qa.ANSWERS_PER_QUESTION_SQL),
     "answers_per_question_job": (publish.answers_per_question_job, qa.ANSWERS_PER_QUESTION_SQL),
     "outputs_publish": (publish.outputs_publish, qa.ANSWERS_PER_QUESTION_SQL),
