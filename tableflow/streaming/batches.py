@@ -23,9 +23,16 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{BATCH_COL}={batch_id}"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's output, replacing a replayed attempt."""
-    df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: str | None = None) -> None:
+    """Write one micro-batch's output, replacing a replayed attempt.
+
+    With ``partition_by`` the batch folder is split by that column, so later
+    lookups can read only the partitions they need.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(batch_folder(root, batch_id))
 
 
 def earlier_batches(spark: SparkSession, root: str, schema: str, batch_id: int) -> DataFrame | None:
@@ -43,11 +50,30 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, {BATCH_COL} bigint").parquet(root).drop(BATCH_COL)
 
 
-def new_keys_only(spark: SparkSession, batch: DataFrame, root: str, schema: str, key: str, batch_id: int) -> DataFrame:
-    """Rows of ``batch`` whose ``key`` no earlier batch has written to ``root``."""
+def new_keys_only(
+    spark: SparkSession,
+    batch: DataFrame,
+    root: str,
+    schema: str,
+    key: str,
+    batch_id: int,
+    partition_col: str | None = None,
+) -> DataFrame:
+    """Rows of ``batch`` whose ``key`` no earlier batch has written to ``root``.
+
+    With ``partition_col`` (a partition column of ``root`` that is a function
+    of ``key``, such as the day of a fetch), only the partitions holding the
+    batch's values are read, so the lookup costs what the batch's days hold
+    rather than the whole history.  The batch's distinct values of that
+    column are few (days of one micro-batch) and are collected to prune.
+    """
     seen = earlier_batches(spark, root, schema, batch_id)
     if seen is None:
         return batch
+    if partition_col is not None:
+        values = [r[0] for r in batch.select(partition_col).distinct().collect()]
+        seen = seen.filter(F.col(partition_col).isin(values))
+        return batch.join(seen.select(key, partition_col), [key, partition_col], "left_anti")
     return batch.join(seen.select(key), key, "left_anti")
 
 

@@ -8,7 +8,10 @@ restart reads only files not yet processed.
 The feed is at-least-once: a fetch (``seq``) can land twice.  Jobs that must
 emit a fetch once reduce each batch to one row per ``seq`` (its earliest
 landing, chosen by a partial aggregate rather than a window) and drop the
-``seq`` values that earlier batches already emitted.
+``seq`` values that earlier batches already emitted.  A repeated landing
+carries the same fetch time, hence the same local day, so outputs are
+partitioned by local day and the lookup reads only the days in the batch:
+its cost is bounded by event time, not by the length of the history.
 """
 
 from __future__ import annotations
@@ -23,9 +26,9 @@ from tableflow.plans.users import DECODED_RESPONSES_CTE
 from tableflow.sources.tables import RESPONSES_SCHEMA
 from tableflow.streaming.batches import new_keys_only, read_batches, run_until_caught_up, write_batch
 
-DEDUP_SCHEMA = "seq bigint, fetched_at timestamp, landed_at timestamp, body string"
-QUARANTINE_SCHEMA = "seq bigint, fetched_at timestamp, reason string"
-FETCH_DAY_SCHEMA = "seq bigint, local_day date, landed_at timestamp, on_time boolean"
+DEDUP_SCHEMA = "seq bigint, fetched_at timestamp, landed_at timestamp, body string, local_day date"
+QUARANTINE_SCHEMA = "seq bigint, fetched_at timestamp, reason string, local_day date"
+FETCH_DAY_SCHEMA = "seq bigint, landed_at timestamp, on_time boolean, local_day date"
 
 
 def read_feed(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -49,11 +52,12 @@ def dedup_feed(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         firsts = first_landing(batch, ["seq", "fetched_at", "landed_at", "body"])
-        fresh = new_keys_only(spark, firsts, out, DEDUP_SCHEMA, "seq", batch_id)
-        write_batch(fresh.select("seq", "fetched_at", "landed_at", "body"), out, batch_id)
+        firsts = firsts.withColumn("local_day", local_day("fetched_at"))
+        fresh = new_keys_only(spark, firsts, out, DEDUP_SCHEMA, "seq", batch_id, partition_col="local_day")
+        write_batch(fresh.select("seq", "fetched_at", "landed_at", "body", "local_day"), out, batch_id, "local_day")
 
     run_until_caught_up(stream.writeStream.foreachBatch(fold), checkpoint)
-    return read_batches(spark, out, DEDUP_SCHEMA)
+    return read_batches(spark, out, DEDUP_SCHEMA).drop("local_day")
 
 
 def quarantine_feed(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -63,11 +67,12 @@ def quarantine_feed(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     def fold(batch: DataFrame, batch_id: int) -> None:
         rejected = decode_bodies(batch).filter(~F.col("valid")).select("seq", "fetched_at", "landed_at", "reason")
         firsts = first_landing(rejected, ["seq", "fetched_at", "landed_at", "reason"])
-        fresh = new_keys_only(spark, firsts, out, QUARANTINE_SCHEMA, "seq", batch_id)
-        write_batch(fresh.select("seq", "fetched_at", "reason"), out, batch_id)
+        firsts = firsts.withColumn("local_day", local_day("fetched_at"))
+        fresh = new_keys_only(spark, firsts, out, QUARANTINE_SCHEMA, "seq", batch_id, partition_col="local_day")
+        write_batch(fresh.select("seq", "fetched_at", "reason", "local_day"), out, batch_id, "local_day")
 
     run_until_caught_up(stream.writeStream.foreachBatch(fold), checkpoint)
-    return read_batches(spark, out, QUARANTINE_SCHEMA)
+    return read_batches(spark, out, QUARANTINE_SCHEMA).drop("local_day")
 
 
 def daily_counts_feed(stream: DataFrame, out: str, late_out: str, checkpoint: str, grace_hours: int = 24) -> DataFrame:
@@ -82,13 +87,13 @@ def daily_counts_feed(stream: DataFrame, out: str, late_out: str, checkpoint: st
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         firsts = first_landing(batch, ["seq", "fetched_at", "landed_at"])
-        fresh = new_keys_only(spark, firsts, out, FETCH_DAY_SCHEMA, "seq", batch_id)
-        day = local_day("fetched_at")
-        deadline = local_midnight(F.date_add(day, 1)) + F.expr(f"INTERVAL {grace_hours} HOURS")
-        rows = fresh.select("seq", day.alias("local_day"), "landed_at", (F.col("landed_at") <= deadline).alias("on_time"))
-        write_batch(rows, out, batch_id)
-        late = spark.read.parquet(f"{out}/batch_id={batch_id}").filter(~F.col("on_time"))
-        write_batch(late, late_out, batch_id)
+        firsts = firsts.withColumn("local_day", local_day("fetched_at"))
+        fresh = new_keys_only(spark, firsts, out, FETCH_DAY_SCHEMA, "seq", batch_id, partition_col="local_day")
+        deadline = local_midnight(F.date_add("local_day", 1)) + F.expr(f"INTERVAL {grace_hours} HOURS")
+        rows = fresh.select("seq", "landed_at", (F.col("landed_at") <= deadline).alias("on_time"), "local_day")
+        write_batch(rows, out, batch_id, "local_day")
+        written = spark.read.schema(FETCH_DAY_SCHEMA).parquet(f"{out}/batch_id={batch_id}")
+        write_batch(written.filter(~F.col("on_time")), late_out, batch_id)
 
     run_until_caught_up(stream.writeStream.foreachBatch(fold), checkpoint)
     fetches = read_batches(spark, out, FETCH_DAY_SCHEMA)
