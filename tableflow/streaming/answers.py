@@ -7,7 +7,7 @@ parent from concentrating rows).  Each micro-batch joins the complete running
 counts with the static per-question row counts and publishes the full count
 table as a snapshot, so answers that arrive before their question is ever
 mentioned still count, and the result equals the batch report for any
-batching.
+batching.  The question side (rows per Id) is aggregated once and staged.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableflow.sources.snapshots import publish_snapshot, read_snapshot
+from tableflow.sources.snapshots import path_exists, publish_snapshot, read_snapshot
 from tableflow.sources.tables import ANSWERS_SCHEMA
 from tableflow.streaming.batches import run_until_caught_up
 
@@ -41,7 +41,12 @@ def answers_per_question_live(answers: DataFrame, questions: DataFrame, workdir:
         .groupBy(F.col("ParentId").alias("Id"))
         .agg(F.count(F.lit(1)).alias("_kids"))
     )
-    parents = questions.filter(F.col("Id").isNotNull()).groupBy("Id").agg(F.count(F.lit(1)).alias("_parents"))
+    # Question rows per Id are computed once and staged, not per micro-batch.
+    parents_path = f"{workdir}/question_counts"
+    if not path_exists(spark, f"{parents_path}/_SUCCESS"):
+        parents = questions.filter(F.col("Id").isNotNull()).groupBy("Id").agg(F.count(F.lit(1)).alias("_parents"))
+        parents.write.mode("overwrite").parquet(parents_path)
+    parents = spark.read.schema("Id bigint, _parents bigint").parquet(parents_path)
     counts_root = f"{workdir}/counts"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
