@@ -47,6 +47,30 @@ _RESULTS_ONLY_SCHEMA = "results array<string>"
 DECODED_COLUMNS = ("decodes", "n_results", *USER_COLUMNS, "valid", "reason")
 
 
+def json_decode(col: Column | str, schema: str) -> Column:
+    """Parse JSON text under ``schema``; malformed text never fails the job.
+
+    Declare a ``_corrupt_record string`` field in ``schema`` to receive the
+    text of records that do not parse.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.from_json(c, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+
+
+def first_result(col: Column | str) -> Column:
+    """First element of an array, null when the array is null or empty."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.get(c, 0)
+
+
+def flatten_paths(df: DataFrame, mapping: dict[str, str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Columns ``keep`` plus one column per nested path (output name -> dotted path).
+
+    Every other field is dropped; a missing or null path gives null.
+    """
+    return df.select(*keep, *[F.col(path).alias(name) for name, path in mapping.items()])
+
+
 def decode_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     """Add the decoded view of a JSON body column to ``df``.
 
@@ -60,8 +84,7 @@ def decode_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     * ``reason`` - null when valid, else ``'undecodable'``, ``'no_result'``
       or the comma-joined names of the null user columns.
     """
-    parsed = F.from_json(F.col(body), BODY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    staged = df.withColumn("_parsed", parsed)
+    staged = df.withColumn("_parsed", json_decode(body, BODY_SCHEMA))
     p = F.col("_parsed")
     corrupt = p.getField(_CORRUPT).isNotNull()
     # A body the narrow schema rejects may still be an object (for instance
@@ -74,7 +97,7 @@ def decode_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     n_results = F.when(~corrupt, F.array_size(p.getField("results"))).otherwise(
         F.array_size(F.from_json(F.col(body), _RESULTS_ONLY_SCHEMA).getField("results"))
     )
-    first = F.when(~corrupt, F.get(p.getField("results"), 0))
+    first = F.when(~corrupt, first_result(p.getField("results")))
     fields = {}
     for name, path in USER_PATHS.items():
         value = first

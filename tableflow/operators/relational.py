@@ -29,6 +29,20 @@ def drop_null_keys(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     return df.dropna(how="any", subset=list(keys))
 
 
+def require_not_null(df: DataFrame, columns: Iterable[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``df`` into rows with all ``columns`` non-null and the rest.
+
+    The rejected rows carry ``reason``: the names of their null columns,
+    comma-joined in the order given.  Empty strings are values, not nulls.
+    """
+    columns = list(columns)
+    complete = F.lit(True)
+    for c in columns:
+        complete = complete & F.col(c).isNotNull()
+    reason = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in columns])
+    return df.filter(complete), df.filter(~complete).withColumn("reason", reason)
+
+
 def group_count(df: DataFrame, keys: Iterable[str], column: str | None = None, alias: str = "count") -> DataFrame:
     """Rows (or non-null ``column`` values) per key, repeats included."""
     counted = F.count(F.col(column)) if column else F.count(F.lit(1))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableflow.functions.responses import USER_COLUMNS
+from tableflow.operators.relational import require_not_null
 from tableflow.plans.qa import count_answers_per_question, normalise_answers, normalise_questions
 from tableflow.sources.files import csv_export, csv_ingest, csv_parts_scan, json_export, json_scan
 from tableflow.sources.landing import answer_records, question_records, source_summary, stage_parsed, unpack_landed
@@ -137,13 +138,10 @@ def insert_required(spark: SparkSession, root: str, rows: DataFrame, required: l
 
     Returns (table content after the insert, refused rows).
     """
-    complete = F.lit(True)
-    for c in required:
-        complete = complete & F.col(c).isNotNull()
+    accepted, refused = require_not_null(rows, required)
     current = read_snapshot(spark, root)
-    accepted = rows.filter(complete).select(*current.columns)
-    version = publish_snapshot(current.unionByName(accepted), root)
-    return read_snapshot(spark, root, version=version), rows.filter(~complete)
+    version = publish_snapshot(current.unionByName(accepted.select(*current.columns)), root)
+    return read_snapshot(spark, root, version=version), refused
 
 
 def users_table_ensure(spark: SparkSession, tables_dir: str) -> DataFrame:

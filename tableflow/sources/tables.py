@@ -50,3 +50,11 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir`` under its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+
+
+def collection_scan(spark: SparkSession, source: str, schema: str, format: str = "json", **options) -> DataFrame:
+    """Read schemaless documents (JSON Lines by default) under a declared schema.
+
+    Fields are matched by name; a document missing a field gives null.
+    """
+    return spark.read.format(format).schema(schema).options(**options).load(source)

@@ -42,3 +42,24 @@ def test_salted_join_splits_hot_keys_and_keeps_every_pair(spark):
         assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str), how
     plan = salted_join(kids, parents, "ref", "pid", "inner", min_share=0.05, rows_per_task=7)._jdf.queryExecution()
     assert "Generate" in plan.executedPlan().toString()
+
+
+def test_require_not_null_and_flatten(spark):
+    from tableflow.functions.responses import first_result, flatten_paths, json_decode
+    from tableflow.operators.relational import drop_null_keys, group_count, preview, project_rename, require_not_null
+    from tableflow.sources.tables import collection_scan
+
+    df = spark.createDataFrame([("a", "x", ""), (None, "y", "z"), ("b", None, None)], "k string, v string, w string")
+    valid, rejected = require_not_null(df, ["k", "v", "w"])
+    assert [tuple(r) for r in valid.collect()] == [("a", "x", "")]
+    assert sorted(r.reason for r in rejected.collect()) == ["k", "v,w"]
+    assert drop_null_keys(df, ["k"]).count() == 2
+    assert project_rename(df, {"k": "key"}).columns == ["key"]
+    assert sorted([tuple(r) for r in group_count(df, ["k"], "v", "n").collect()], key=str) == sorted(
+        [("a", 1), (None, 1), ("b", 0)], key=str
+    )
+    assert [r.k for r in preview(df.filter("k is not null"), 1, [df.k.desc()]).collect()] == ["b"]
+    nested = spark.createDataFrame([('{"r": [{"n": {"f": "A"}}, {"n": {"f": "B"}}]}',), ('{"r": []}',)], "j string")
+    parsed = nested.select(first_result(json_decode("j", "r array<struct<n: struct<f: string>>>").getField("r")).alias("u"))
+    assert [r.f for r in flatten_paths(parsed, {"f": "u.n.f"}).collect()] == ["A", None]
+    assert collection_scan is not None
