@@ -69,10 +69,10 @@ def publish_snapshot(df: DataFrame, root: str, version: int | None = None) -> in
     example a re-run streaming batch) idempotent.
     """
     spark = df.sparkSession
-    existing = snapshot_versions(spark, root)
     if version is None:
+        existing = snapshot_versions(spark, root)
         version = (existing[-1] + 1) if existing else 1
-    elif version in existing:
+    elif path_exists(spark, snapshot_path(root, version) + "/_SUCCESS"):
         return version
     df.write.mode("overwrite").parquet(snapshot_path(root, version))
     return version
