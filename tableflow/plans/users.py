@@ -212,6 +212,21 @@ def email_case_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def country_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """E-mails whose valid fetches report more than one country.
+
+    One row per e-mail: ``countries`` = distinct countries among its valid
+    fetches, ``latest_country`` = the country of its highest-seq fetch.
+    Distinct (e-mail, country) pairs are formed first - a shuffle on both
+    columns, which a hot address cannot skew - and the latest country is a
+    partial aggregate, so no address's fetches meet in one task.
+    """
+    flat = flat_valid_users(_responses(spark, tables_dir)).select("seq", KEY, "country")
+    spread = flat.select(KEY, "country").distinct().groupBy(KEY).agg(F.count(F.lit(1)).alias("countries"))
+    latest = latest_per_key(flat, [KEY], "seq").select(KEY, F.col("country").alias("latest_country"))
+    return spread.filter(F.col("countries") >= 2).join(latest, KEY).select(KEY, "countries", "latest_country")
+
+
 def _with_local_day(responses: DataFrame) -> DataFrame:
     return responses.withColumn("local_day", local_day("fetched_at"))
 
@@ -463,3 +478,10 @@ runs AS (SELECT run_day, max(finished_at) AS last_run FROM finished_days GROUP B
 SELECT seq, local_day, landed_at, last_run FROM first JOIN runs ON first.local_day = runs.run_day
 WHERE landed_at > last_run
 """
+
+COUNTRY_CHANGES_SQL = f"""
+WITH {DECODED_RESPONSES_CTE},
+v AS (SELECT seq, email, country FROM decoded WHERE valid)
+SELECT email, count(DISTINCT country) AS countries, arg_max(country, seq) AS latest_country
+FROM v GROUP BY email HAVING count(DISTINCT country) >= 2
+"""

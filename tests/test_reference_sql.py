@@ -53,6 +53,7 @@ CASES = {
     "user_changes": (users.user_changes, users.USER_CHANGES_SQL),
     "users_per_country": (users.users_per_country, users.USERS_PER_COUNTRY_SQL),
     "email_case_collisions": (users.email_case_collisions, users.EMAIL_CASE_COLLISIONS_SQL),
+    "country_changes": (users.country_changes, users.COUNTRY_CHANGES_SQL),
     "rejected_responses_by_reason": (users.rejected_responses_by_reason, users.REJECTED_RESPONSES_BY_REASON_SQL),
     "responses_per_local_day": (users.responses_per_local_day, users.RESPONSES_PER_LOCAL_DAY_SQL),
     "late_responses": (users.late_responses, users.LATE_RESPONSES_SQL),
