@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tableflow.sources.files import csv_export, csv_ingest, csv_parts_scan, headerless_csv_stage, json_stage
@@ -73,3 +75,18 @@ def test_snapshot_replace_and_ensure(spark, scratch):
     assert table_ensure(spark, root, SCHEMA).count() == 1
     empty = table_ensure(spark, scratch + "/fresh", SCHEMA)
     assert empty.count() == 0 and empty.columns == ["id", "s"]
+
+
+# Text drawn from the characters CSV and JSON writers must protect; a value
+# that is exactly the null marker is the one documented exception.
+_TEXT = st.text(alphabet=st.sampled_from(list(' a,"\'\\\n\r\téŨ✓;|')), max_size=12).filter(lambda v: v != "\\N")
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), _TEXT), min_size=1, max_size=8))
+def test_round_trips_keep_any_text(spark, scratch, values):
+    df = spark.createDataFrame(list(enumerate(values)), SCHEMA)
+    expected = sorted(df.collect(), key=lambda r: r.id)
+    csv_path, json_path = f"{scratch}/csv-{len(values)}", f"{scratch}/json-{len(values)}"
+    assert sorted(headerless_csv_stage(df, csv_path, SCHEMA).collect(), key=lambda r: r.id) == expected
+    assert sorted(json_stage(df, json_path, SCHEMA).collect(), key=lambda r: r.id) == expected
