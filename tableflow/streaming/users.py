@@ -1,51 +1,43 @@
 """User ingest as a restartable stream.
 
-Landed bodies fold into the users table batch by batch.  The table is its own
-state: every micro-batch publishes a complete snapshot (version = batch id +
-1) that keeps, per e-mail, the ``seq`` of the fetch that wrote it.  Stored
-rows that predate the stream carry a null ``seq`` and count as older than
-any fetch.  A batch row replaces a stored row only with a greater ``seq``, so
-late landings of older fetches and replayed batches change nothing, and the
-final table is the same for any batching or arrival order.
+Landed bodies fold into the users table batch by batch with
+:func:`tableflow.streaming.keyed.stream_upsert`, ordered by ``seq``: each
+micro-batch is decoded once, its rejected fetches are quarantined with seq
+and reason, and its valid users are upserted by e-mail.  A complete users
+snapshot is published per micro-batch; late landings of older fetches and
+replayed batches change nothing.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableflow.functions.responses import USER_COLUMNS, decode_bodies
-from tableflow.operators.keyed import upsert_versioned
-from tableflow.sources.snapshots import publish_snapshot, read_snapshot, snapshot_versions
-from tableflow.streaming.batches import run_until_caught_up, write_batch
-
-VERSIONED_USERS_SCHEMA = "seq bigint, " + ", ".join(f"{c} string" for c in USER_COLUMNS)
+from tableflow.streaming.batches import write_batch
+from tableflow.streaming.keyed import stream_upsert
 
 
 def ingest_users_stream(stream: DataFrame, stored: DataFrame, workdir: str) -> DataFrame:
     """Fold the feed ``stream`` into ``stored`` users; returns the final table.
 
-    Writes ``<workdir>/users`` (one snapshot per micro-batch),
-    ``<workdir>/quarantine`` (rejected fetches with seq and reason, per
-    batch) and ``<workdir>/checkpoint``.
+    Writes ``<workdir>/table`` (one users snapshot per micro-batch, keeping
+    each row's ``seq``), ``<workdir>/quarantine`` (rejected fetches per batch)
+    and ``<workdir>/checkpoint``.
     """
-    spark = stream.sparkSession
-    users_root = f"{workdir}/users"
-    if not snapshot_versions(spark, users_root):
-        initial = stored.select(F.lit(None).cast("bigint").alias("seq"), *USER_COLUMNS)
-        publish_snapshot(initial, users_root, version=0)
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        # Decoded once and kept for both outputs of the batch.
-        decoded = decode_bodies(batch).select("seq", "fetched_at", "valid", "reason", *USER_COLUMNS).persist()
-        try:
-            rejected = decoded.filter(~F.col("valid")).select("seq", "fetched_at", "reason")
-            write_batch(rejected, f"{workdir}/quarantine", batch_id)
-            flat = decoded.filter(F.col("valid")).select("seq", *USER_COLUMNS)
-            previous = read_snapshot(spark, users_root, VERSIONED_USERS_SCHEMA, version=batch_id)
-            publish_snapshot(upsert_versioned(previous, flat, ["email"], "seq"), users_root, version=batch_id + 1)
-        finally:
-            decoded.unpersist()
-
-    run_until_caught_up(stream.writeStream.foreachBatch(fold), f"{workdir}/checkpoint")
-    return read_snapshot(spark, users_root, VERSIONED_USERS_SCHEMA).select(*USER_COLUMNS)
+
+    cached: dict[int, DataFrame] = {}
+
+    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
+        # Bodies are parsed once; the narrow decoded rows serve both outputs.
+        decoded = decode_bodies(batch).select("seq", "fetched_at", "valid", "reason", *USER_COLUMNS)
+        decoded = cached[batch_id] = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+        rejected = decoded.filter(~F.col("valid")).select("seq", "fetched_at", "reason")
+        write_batch(rejected, f"{workdir}/quarantine", batch_id)
+        return decoded.filter(F.col("valid")).select("seq", *USER_COLUMNS)
+
+    def release(batch_id: int) -> None:
+        cached.pop(batch_id).unpersist()
+
+    return stream_upsert(stream, stored.select(*USER_COLUMNS), ["email"], "seq", workdir, prepare, release)
