@@ -38,6 +38,8 @@ def ingest_users_stream(stream: DataFrame, stored: DataFrame, workdir: str) -> D
         return decoded.filter(F.col("valid")).select("seq", *USER_COLUMNS)
 
     def release(batch_id: int) -> None:
-        cached.pop(batch_id).unpersist()
+        decoded = cached.pop(batch_id, None)
+        if decoded is not None:
+            decoded.unpersist()
 
     return stream_upsert(stream, stored.select(*USER_COLUMNS), ["email"], "seq", workdir, prepare, release)
