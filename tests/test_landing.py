@@ -103,3 +103,25 @@ def test_skip_loaded_overwrite_returns_everything(spark, sf001):
     assert skip_loaded_files(spark, sf001, overwrite=True).count() == spark.read.parquet(
         os.path.join(sf001, "landed_files.parquet")
     ).count()
+
+
+def test_incremental_load_matches_brute_force(spark, sf001, scratch):
+    loaded_paths = {
+        r[0]
+        for r in duckdb.sql(f"SELECT path FROM read_parquet('{os.path.join(sf001, 'loaded_inputs.parquet')}')").fetchall()
+    }
+    expected = {}
+    for path, _, kind, records, _ in brute_sources(sf001):
+        if path not in loaded_paths and kind in ("questions", "answers"):
+            expected[(path, kind)] = expected.get((path, kind), 0) + records
+    from tableflow.plans.landing import load_new_files
+    from tableflow.sources.tables import read_table
+
+    log = scratch + "/log"
+    read_table(spark, sf001, "loaded_inputs").write.parquet(log)
+    got = load_new_files(
+        spark, read_table(spark, sf001, "landed_files"), log, scratch + "/q", scratch + "/a", scratch + "/x", scratch + "/p"
+    ).collect()
+    assert {(r.path, r.kind): r.records for r in got} == expected
+    appended = spark.read.parquet(scratch + "/q").count() + spark.read.parquet(scratch + "/a").count()
+    assert appended == sum(expected.values())

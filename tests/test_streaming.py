@@ -124,3 +124,42 @@ def test_answer_stream_counts_match_batch(spark, scratch):
     got = sorted(tuple(r) for r in answers_per_question_live(stream, questions, f"{scratch}/job").collect())
     assert got == [(1, 4), (2, 16)]
     assert read_answer_stream is not None and F is not None
+
+
+def test_landing_stream_reads_each_file_once(spark, scratch):
+    import io
+    import zipfile
+
+    from tableflow.sources.landing import ANSWERS_HEADER, QUESTIONS_HEADER
+    from tableflow.streaming.landing import ingest_landing, read_landing
+
+    local = scratch[len("file:"):] if scratch.startswith("file:") else scratch
+    landing = os.path.join(local, "landing")
+    os.makedirs(os.path.join(landing, "day1"))
+    os.makedirs(os.path.join(landing, "day2"))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        archive.writestr("Answers.csv", ANSWERS_HEADER + '\n1,7,2020-01-01,5,0,"multi\nline"\n2,NA,2020-01-02,5,1,x\n')
+    # Made-up landed files: an archive named like a CSV, a plain CSV and an HTML page.
+    files = {
+        "day1/answers.csv": buffer.getvalue(),
+        "day1/questions.csv": (QUESTIONS_HEADER + "\n5,9,2020-01-01,NA,3,Title,Body\n").encode(),
+        "day1/page.csv": b"<html>sign in</html>\n",
+    }
+    for i, (name, data) in enumerate(files.items()):
+        with open(os.path.join(landing, name), "wb") as handle:
+            handle.write(data)
+        os.utime(os.path.join(landing, name), (1_700_000_000 + i, 1_700_000_000 + i))
+    job = scratch + "/job"
+    first = ingest_landing(read_landing(spark, landing, files_per_batch=1), job).collect()
+    assert sorted(tuple(r) for r in first) == [
+        ("day1/answers.csv", "Answers.csv", "answers", 2),
+        ("day1/questions.csv", None, "questions", 1),
+    ]
+    with open(os.path.join(landing, "day2", "more.csv"), "wb") as handle:
+        handle.write((QUESTIONS_HEADER + "\n6,9,2020-01-02,NA,1,T,B\n7,9,2020-01-02,NA,1,T,B\n").encode())
+    os.utime(os.path.join(landing, "day2", "more.csv"), (1_800_000_000, 1_800_000_000))
+    second = ingest_landing(read_landing(spark, landing, files_per_batch=1), job).collect()
+    assert len(second) == 3 and ("day2/more.csv", None, "questions", 2) in [tuple(r) for r in second]
+    assert spark.read.parquet(job + "/questions").count() == 3
+    assert spark.read.parquet(job + "/quarantine").count() == 1
