@@ -3,9 +3,11 @@
 A question is labelled closed when its closing date normalises to a date.
 Features are hashed term frequencies of the title and the tag-stripped body,
 weighted by IDF, plus a few numeric signals (score, body length, number of
-code blocks, title length, whether the owner id is known).  A logistic
-regression is trained on a deterministic 80% of the questions (split by a
-hash of the row, so reruns agree) and scores the held-out 20%.
+code blocks, title length, whether the owner id is known).  An L1-regularised
+logistic regression is trained on a deterministic 80% of the questions (split
+by a hash of the row, so reruns agree) and scores the held-out 20%; the L1
+penalty keeps only the terms that help, so uninformative text does not
+drown the numeric signals.
 
 Everything runs as Spark ML stages: hashing needs no vocabulary pass, IDF and
 the regression are distributed aggregates, and the training set is persisted
@@ -26,7 +28,7 @@ from tableflow.functions.casts import lenient_date, lenient_int
 from tableflow.sources.tables import read_table
 
 HELD_OUT_PERCENT = 20
-NUM_TEXT_FEATURES = 1 << 14
+NUM_TEXT_FEATURES = 1 << 12
 
 
 def question_features(questions: DataFrame) -> DataFrame:
@@ -57,7 +59,8 @@ def close_pipeline() -> Pipeline:
                 inputCols=["tfidf", "score", "body_length", "code_blocks", "title_length", "known_owner"],
                 outputCol="features",
             ),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01, elasticNetParam=0.0),
+            # L1 regularisation drops the hashed terms that carry no signal.
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01, elasticNetParam=1.0),
         ]
     )
 

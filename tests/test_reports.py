@@ -64,7 +64,7 @@ def test_classifier_beats_the_base_rate_on_held_out_rows(spark, data_dir):
     # Area under the ROC curve from pairwise comparisons.
     wins = sum((p > q) + 0.5 * (p == q) for p in positives for q in negatives)
     auc = wins / (len(positives) * len(negatives))
-    assert auc > 0.5
+    assert auc > 0.6
 
 
 def test_backfill_twice_selects_nothing_the_second_time(spark, sf001, scratch):
