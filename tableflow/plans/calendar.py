@@ -39,10 +39,12 @@ def routed(responses: DataFrame) -> DataFrame:
 
 
 def response_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """seq and the weekday name of the UTC date of each fetch (Sunday included)."""
     return label_weekday(read_table(spark, tables_dir, "responses")).select("seq", "day")
 
 
 def response_local_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """seq, fetched_at and the local day of the daily schedule for each fetch."""
     responses = read_table(spark, tables_dir, "responses")
     return responses.select("seq", "fetched_at", local_day("fetched_at").alias("local_day"))
 
@@ -54,6 +56,7 @@ def write_routes(df: DataFrame, path: str) -> DataFrame:
 
 
 def weekday_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monday-to-Saturday fetches written to one folder per route and read back."""
     rows = routed(read_table(spark, tables_dir, "responses"))
     return write_routes(rows, f"{run_dir(spark, 'weekday_route')}/routes")
 
@@ -98,10 +101,12 @@ def _backfill(spark: SparkSession, tables_dir: str, catchup: bool) -> DataFrame:
 
 
 def daily_backfill_catchup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetches of every local day of the schedule that has not run, written by day."""
     return _backfill(spark, tables_dir, catchup=True)
 
 
 def daily_backfill_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetches of the latest local day before the end of the schedule, unless it ran."""
     return _backfill(spark, tables_dir, catchup=False)
 
 

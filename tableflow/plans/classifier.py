@@ -50,6 +50,7 @@ def question_features(questions: DataFrame) -> DataFrame:
 
 
 def close_pipeline() -> Pipeline:
+    """Tokenise, hash, weight by IDF, assemble with numeric signals, regress."""
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}_]+", minTokenLength=2),

@@ -125,6 +125,7 @@ def load_new_files(
 
 
 def qa_etl_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load only landed files missing from the load log; records per (file, kind)."""
     workdir = run_dir(spark, "qa_etl_incremental")
     load_log = f"{workdir}/loaded_inputs"
     read_table(spark, tables_dir, "loaded_inputs").write.mode("overwrite").parquet(load_log)

@@ -43,6 +43,7 @@ def publish_outputs(spark: SparkSession, export_path: str, outputs_root: str) ->
 
 
 def answers_per_question_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the answer counts as headered CSV parts and read every part back."""
     counts = count_answers_per_question(read_table(spark, tables_dir, "questions"), read_table(spark, tables_dir, "answers"))
     path = f"{run_dir(spark, 'answers_per_question_export')}/outputs"
     export_counts(counts, path)
@@ -78,6 +79,7 @@ def count_job(spark: SparkSession, questions_path: str, answers_path: str, outpu
 
 
 def answers_per_question_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The counting application over ``tables_dir``, exporting to a fresh folder."""
     return count_job(
         spark,
         f"{tables_dir.rstrip('/')}/questions.parquet",
@@ -108,6 +110,7 @@ def qa_job(spark: SparkSession, landed: DataFrame, workdir: str) -> DataFrame:
 
 
 def qa_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole Q&A job over the landed files; returns the published outputs table."""
     return qa_job(spark, read_table(spark, tables_dir, "landed_files"), run_dir(spark, "qa_etl"))
 
 

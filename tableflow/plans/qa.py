@@ -43,10 +43,12 @@ def normalise_answers(answers: DataFrame) -> DataFrame:
 
 
 def questions_normalise(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Questions with owner id as int and both dates as date; rows and order kept."""
     return normalise_questions(read_table(spark, tables_dir, "questions"))
 
 
 def answers_normalise(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers with owner id as int and creation date as date; rows and order kept."""
     return normalise_answers(read_table(spark, tables_dir, "answers"))
 
 
@@ -68,6 +70,7 @@ def _qa(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def answers_per_question(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagship: Id and number_of_answers per answered question, nothing deduplicated."""
     return count_answers_per_question(*_qa(spark, tables_dir))
 
 
@@ -160,6 +163,7 @@ def duplicate_question_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def answers_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer rows per normalised creation date (rows without a date left out)."""
     day = lenient_date("CreationDate")
     return (
         read_table(spark, tables_dir, "answers")
@@ -171,6 +175,7 @@ def answers_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def questions_closed_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Question rows per normalised closing date (open questions, marked NA, left out)."""
     day = lenient_date("ClosedDate")
     return (
         read_table(spark, tables_dir, "questions")
@@ -182,6 +187,7 @@ def questions_closed_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def questions_per_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Question rows per weekday name of the normalised creation date."""
     created = lenient_date("CreationDate")
     return (
         read_table(spark, tables_dir, "questions")
@@ -196,6 +202,7 @@ def questions_per_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def questions_per_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Question rows per normalised owner id (null owners left out)."""
     owner = lenient_int("OwnerUserId")
     return (
         read_table(spark, tables_dir, "questions")

@@ -21,6 +21,7 @@ from tableflow.sources.tables import LANDED_FILES_SCHEMA
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Run the job named on the command line with its own session."""
     parser = argparse.ArgumentParser(prog="tableflow")
     jobs = parser.add_subparsers(dest="job", required=True)
     count = jobs.add_parser("count", help="answers per question from loaded tables to CSV")

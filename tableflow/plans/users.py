@@ -175,12 +175,14 @@ def run_user_ingest(
 
 
 def user_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user ingest job with JSON Lines staging; returns the new users table."""
     return run_user_ingest(
         spark, _responses(spark, tables_dir), read_table(spark, tables_dir, "users"), run_dir(spark, "user_ingest")
     )
 
 
 def user_ingest_csv_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user ingest job with headerless CSV staging; same result as JSON staging."""
     return run_user_ingest(
         spark,
         _responses(spark, tables_dir),
@@ -191,10 +193,12 @@ def user_ingest_csv_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per e-mail of the ingest result: inserted, updated or unchanged."""
     return user_change_kinds(_responses(spark, tables_dir), read_table(spark, tables_dir, "users"))
 
 
 def users_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users per exact country value in the table the ingest produces."""
     users = ingest_users(_responses(spark, tables_dir), read_table(spark, tables_dir, "users"))
     return users.groupBy("country").agg(F.count(F.lit(1)).alias("users"))
 

@@ -24,6 +24,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` exists on its file system."""
     p, fs = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -44,10 +45,12 @@ def snapshot_versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def snapshot_path(root: str, version: int) -> str:
+    """Folder of snapshot ``version`` of table ``root``."""
     return f"{root.rstrip('/')}/{_PREFIX}{version:0{_WIDTH}d}"
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest complete snapshot of ``root``, or None."""
     versions = snapshot_versions(spark, root)
     return snapshot_path(root, versions[-1]) if versions else None
 

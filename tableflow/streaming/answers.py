@@ -23,6 +23,7 @@ COUNTS_SCHEMA = "Id bigint, number_of_answers bigint"
 
 
 def read_answer_stream(spark, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Landed answer files as a stream under the declared answers schema."""
     reader = spark.readStream.schema(ANSWERS_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

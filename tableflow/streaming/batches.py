@@ -20,6 +20,7 @@ BATCH_COL = "batch_id"
 
 
 def batch_folder(root: str, batch_id: int) -> str:
+    """Folder of one micro-batch's output under ``root``."""
     return f"{root.rstrip('/')}/{BATCH_COL}={batch_id}"
 
 
