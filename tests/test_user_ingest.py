@@ -140,3 +140,28 @@ def test_versioned_upsert_ignores_late_lower_seq(spark):
     after_old = upsert_versioned(after_new, older, ["email"], "seq")
     assert [tuple(r) for r in after_old.collect()] == [(5, "a@x.org", "five")]
     assert apply_users is not None
+
+
+def test_replay_day_reruns_alone_from_previous_snapshot(spark, scratch):
+    import datetime as dt
+
+    from tableflow.plans.users import replay_day
+    from tableflow.sources.snapshots import publish_snapshot, read_snapshot, snapshot_versions
+
+    ddl = ", ".join(f"{c} string" for c in USER_COLUMNS)
+    stored = spark.createDataFrame(STORED, ddl)
+    day1, day2 = dt.date(2023, 11, 1), dt.date(2023, 11, 2)
+    daily = spark.createDataFrame(
+        [(1, *user("a@example.com", country="Peru"), day1), (2, *user("b@example.com"), day2), (3, *user("a@example.com", country="Fiji"), day2)],
+        f"seq bigint, {ddl}, local_day date",
+    )
+    root = scratch + "/users"
+    publish_snapshot(stored, root, version=0)
+    replay_day(spark, daily, root, day1, 1)
+    # Day 2 "fails" before publishing; rerunning it alone from snapshot 1 completes the replay.
+    replay_day(spark, daily, root, day2, 2)
+    replay_day(spark, daily, root, day2, 2)
+    assert snapshot_versions(spark, root) == [0, 1, 2]
+    got = {r.email: r.country for r in read_snapshot(spark, root, version=2).collect()}
+    assert got == {"a@example.com": "Fiji", "b@example.com": "Peru", "z@example.com": "Mali"}
+    assert {r.email: r.country for r in read_snapshot(spark, root, version=1).collect()}["a@example.com"] == "Peru"
