@@ -32,12 +32,14 @@ USER_PATHS = {
 _CORRUPT = "_corrupt_record"
 
 # Only the paths above are declared, so everything else in a body is skipped.
+# Leaves are parsed as variants so that a value counts only if it is a JSON
+# string: a number, boolean or object at a user path is treated as missing.
 BODY_SCHEMA = (
     "results array<struct<"
-    "name: struct<first: string, last: string>, "
-    "location: struct<country: string>, "
-    "login: struct<username: string, password: string>, "
-    "email: string>>, "
+    "name: struct<first: variant, last: variant>, "
+    "location: struct<country: variant>, "
+    "login: struct<username: variant, password: variant>, "
+    "email: variant>>, "
     f"{_CORRUPT} string"
 )
 
@@ -63,6 +65,11 @@ def first_result(col: Column | str) -> Column:
     return F.get(c, 0)
 
 
+def text_leaf(leaf: Column) -> Column:
+    """The text of a variant leaf that is a JSON string, else null."""
+    return F.when(F.schema_of_variant(leaf) == F.lit("STRING"), F.variant_get(leaf, "$", "string"))
+
+
 def flatten_paths(df: DataFrame, mapping: dict[str, str], keep: tuple[str, ...] = ()) -> DataFrame:
     """Columns ``keep`` plus one column per nested path (output name -> dotted path).
 
@@ -79,7 +86,7 @@ def decode_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     * ``decodes`` - the body is non-null text holding one JSON object.
     * ``n_results`` - length of ``results`` when it is an array, else null.
     * the six flat user columns, from the first element of ``results``
-      (null when the path is missing or null).
+      (null when the path is missing, null or not a JSON string).
     * ``valid`` - decodes, has a result and all six values are non-null.
     * ``reason`` - null when valid, else ``'undecodable'``, ``'no_result'``
       or the comma-joined names of the null user columns.
@@ -100,10 +107,10 @@ def decode_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     first = F.when(~corrupt, first_result(p.getField("results")))
     fields = {}
     for name, path in USER_PATHS.items():
-        value = first
+        leaf = first
         for part in path:
-            value = value.getField(part)
-        fields[name] = value
+            leaf = leaf.getField(part)
+        fields[name] = text_leaf(leaf)
     staged = staged.select(
         *df.columns,
         decodes.alias("decodes"),

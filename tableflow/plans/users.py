@@ -374,7 +374,10 @@ decoded_1 AS (
          CASE WHEN decodes AND json_type(body, '$.results') = 'ARRAY'
               THEN CAST(json_array_length(body, '$.results') AS INTEGER) END AS n_results,
 """
-    + ",\n".join(f"         CASE WHEN decodes THEN json_extract_string(body, '{p}') END AS {c}" for c, p in _FIELD_PATHS.items())
+    + ",\n".join(
+        f"         CASE WHEN decodes AND json_type(body, '{p}') = 'VARCHAR' THEN json_extract_string(body, '{p}') END AS {c}"
+        for c, p in _FIELD_PATHS.items()
+    )
     + f"""
   FROM decoded_0),
 decoded AS (

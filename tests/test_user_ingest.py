@@ -72,6 +72,7 @@ def test_decode_reasons(spark):
         (7, json.dumps({"results": [{"email": "y@example.com", "name": {"first": "Y"}}]})),
         (8, body(user("ok@example.com"))),
         (9, '{"results": [{"email": "t@example.com"'),
+        (10, body(("Ann", "Lee", "Peru", "u_n", "pw", 42))),  # e-mail is a number, not a string
     ]
     df = decode_bodies(spark.createDataFrame(rows, "seq bigint, body string")).orderBy("seq").collect()
     assert [r.reason for r in df] == [
@@ -84,9 +85,10 @@ def test_decode_reasons(spark):
         "lastname,country,username,password",
         None,
         "undecodable",
+        "email",
     ]
-    assert [r.valid for r in df] == [False] * 7 + [True, False]
-    assert [r.n_results for r in df] == [None, None, None, None, 0, 1, 1, 1, None]
+    assert [r.valid for r in df] == [False] * 7 + [True, False, False]
+    assert [r.n_results for r in df] == [None, None, None, None, 0, 1, 1, 1, None, 1]
 
 
 def test_ingest_keeps_latest_and_rejects(spark, scratch):
