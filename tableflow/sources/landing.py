@@ -8,13 +8,15 @@ answers header.  A reordered header, an HTML error page saved as ``.csv`` or a
 note is never read by position.
 
 Parsing runs in a ``mapInPandas`` task per batch of files: archives are read
-in memory with :mod:`zipfile` (never extracted to disk) and CSV records with
-:mod:`csv`, which keeps quoted newlines and doubled quotes.  The output is one
+in memory with :mod:`zipfile` (never extracted to disk) and each member is
+decoded and parsed as a stream by :mod:`csv`, which keeps quoted newlines and
+doubled quotes; no member is ever held as one string.  The output is one
 row per source (``record_no = 0``) plus one row per data record
 (``record_no >= 1``) holding the raw field texts, so a single pass feeds both
-the file check and the typed tables.  Output batches are bounded, so a large
-archive does not have to fit in one Arrow batch.  A single archive cannot be
-split, so each file is parsed by one task.
+the file check and the typed tables.  Output batches are bounded by rows and
+input batches by Spark's ``spark.sql.execution.arrow.maxBytesPerBatch``, so a
+large archive does not have to fit in one Arrow batch.  A single archive
+cannot be split, so each file is parsed by one task.
 """
 
 from __future__ import annotations
@@ -60,23 +62,25 @@ def _make_parser(questions_header: str, answers_header: str, batch_rows: int):
                 values.clear()
             return frame
 
-        def source(path, member, name, data):
-            """Emit one source and its records; yields full output batches."""
+        def source(path, member, name, raw):
+            """Emit one source and its records from the binary stream ``raw``.
+
+            The stream is decoded and parsed incrementally, so a large member
+            never sits in memory as text; full output batches are yielded.
+            """
             if not name.endswith(".csv"):
                 emit(path, member, "ignored", None, 0, None)
                 return
-            text = data.decode("utf-8", errors="replace")
-            cut = text.find("\n")
-            first = text if cut < 0 else text[:cut]
-            if first.endswith("\r"):
-                first = first[:-1]
+            text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
+            first = text.readline()
+            first = first[:-1] if first.endswith("\n") else first
+            first = first[:-1] if first.endswith("\r") else first
             kind = headers.get(first)
             if kind is None:
                 emit(path, member, "bad_header", None, 0, None)
                 return
-            rest = "" if cut < 0 else text[cut + 1:]
             count = 0
-            for record in csv.reader(io.StringIO(rest, newline=""), delimiter=",", quotechar='"', doublequote=True):
+            for record in csv.reader(text, delimiter=",", quotechar='"', doublequote=True):
                 if not record:
                     continue
                 count += 1
@@ -97,13 +101,12 @@ def _make_parser(questions_header: str, answers_header: str, batch_rows: int):
                         continue
                     for info in members:
                         try:
-                            member_data = archive.read(info)
-                        except (zipfile.BadZipFile, OSError, ValueError, NotImplementedError):
+                            with archive.open(info) as raw:
+                                yield from source(path, info.filename, info.filename, raw)
+                        except (zipfile.BadZipFile, OSError, ValueError, NotImplementedError, EOFError):
                             emit(path, info.filename, "unreadable", None, 0, None)
-                            continue
-                        yield from source(path, info.filename, info.filename, member_data)
                 else:
-                    yield from source(path, None, path, data)
+                    yield from source(path, None, path, io.BytesIO(data))
                 if len(out["path"]) >= batch_rows:
                     yield flush()
         if out["path"]:
