@@ -10,13 +10,12 @@ penalty keeps only the terms that help, so uninformative text does not
 drown the numeric signals.
 
 Everything runs as Spark ML stages: hashing needs no vocabulary pass, IDF and
-the regression are distributed aggregates, and the training set is persisted
-for the regression's iterations.
+the regression are distributed aggregates, and only the regression's compact
+feature vectors are cached for its iterations.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, VectorAssembler
@@ -67,12 +66,12 @@ def close_pipeline() -> Pipeline:
 
 
 def train_close_model(features: DataFrame) -> PipelineModel:
-    """Fit the pipeline on the training rows of ``features``."""
-    train = features.filter(~F.col("held_out")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return close_pipeline().fit(train)
-    finally:
-        train.unpersist()
+    """Fit the pipeline on the training rows of ``features``.
+
+    The raw text is not cached: IDF needs one pass, and the regression
+    caches its own compact (label, feature vector) rows for its iterations.
+    """
+    return close_pipeline().fit(features.filter(~F.col("held_out")))
 
 
 def score_questions(model: PipelineModel, features: DataFrame) -> DataFrame:
