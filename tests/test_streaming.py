@@ -163,3 +163,32 @@ def test_landing_stream_reads_each_file_once(spark, scratch):
     assert len(second) == 3 and ("day2/more.csv", None, "questions", 2) in [tuple(r) for r in second]
     assert spark.read.parquet(job + "/questions").count() == 3
     assert spark.read.parquet(job + "/quarantine").count() == 1
+
+
+def test_stream_upsert_recovers_from_a_failed_batch(spark, scratch):
+    import pytest
+
+    from tableflow.streaming.keyed import stream_upsert
+
+    schema = "seq bigint, k string, v string"
+    folder = f"{scratch}/records"
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    batches = [[(1, "a", "one"), (2, "b", "two")], [(3, "a", "three"), (1, "c", "late")], [(4, "b", "four")]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/p{i}")
+        for name in os.listdir(f"{local}/p{i}"):
+            os.utime(f"{local}/p{i}/{name}", (1_700_000_000 + i, 1_700_000_000 + i))
+    initial = spark.createDataFrame([("a", "stored"), ("z", "kept")], "k string, v string")
+
+    def stream():
+        return spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(folder)
+
+    def failing(batch, batch_id):
+        if batch_id == 1:
+            raise RuntimeError("made-up failure of the second batch")
+        return batch
+
+    with pytest.raises(Exception):
+        stream_upsert(stream(), initial, ["k"], "seq", f"{scratch}/job", failing)
+    got = stream_upsert(stream(), initial, ["k"], "seq", f"{scratch}/job")
+    assert sorted(tuple(r) for r in got.collect()) == [("a", "three"), ("b", "four"), ("c", "late"), ("z", "kept")]
