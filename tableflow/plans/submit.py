@@ -1,9 +1,9 @@
-"""Command line entry points for ``spark-submit``.
+"""Command line entry points, for ``python -m`` or ``spark-submit``.
 
-    spark-submit -m tableflow.plans.submit count \\
+    python -m tableflow.plans.submit count \\
         --questions /data/questions.parquet --answers /data/answers.parquet --out /data/outputs
 
-    spark-submit -m tableflow.plans.submit qa-etl \\
+    spark-submit --py-files tableflow.zip tableflow/plans/submit.py qa-etl \\
         --landed /data/landed_files.parquet --workdir /shared/qa_etl
 
 The application owns its session; cluster settings (master, memory,
