@@ -262,6 +262,28 @@ def approx_distinct_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_distinct(owners, "owner", "owners")
 
 
+def answer_scores_per_question(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer rows, mean and best answer score per existing question.
+
+    Answers need a non-null Id and a ParentId that is a question Id; each
+    answer row counts once however often its question is repeated.  The
+    per-parent aggregate is partial, so a hot question is cheap; the join
+    is between two per-Id tables.
+    """
+    questions, answers = _qa(spark, tables_dir)
+    per_parent = (
+        answers.filter(F.col("Id").isNotNull() & F.col("ParentId").isNotNull())
+        .groupBy(F.col("ParentId").alias("Id"))
+        .agg(
+            F.count(F.lit(1)).alias("answers"),
+            F.avg("Score").alias("mean_score"),
+            F.max("Score").alias("best_score"),
+        )
+    )
+    ids = questions.select("Id").filter(F.col("Id").isNotNull())
+    return per_parent.join(ids, "Id", "left_semi")
+
+
 # ---------------------------------------------------------- answer timing
 
 
@@ -513,3 +535,9 @@ SELECT a.Id AS Id, a.ParentId AS ParentId, {sql_date('a.CreationDate')} AS answe
 FROM answers a JOIN q ON a.ParentId = q.Id
 WHERE a.Id IS NOT NULL AND q.asked IS NOT NULL AND {sql_date('a.CreationDate')} < q.asked
 """
+
+ANSWER_SCORES_PER_QUESTION_SQL = """
+SELECT ParentId AS Id, count(*) AS answers, avg(Score) AS mean_score, max(Score) AS best_score
+FROM answers WHERE Id IS NOT NULL AND ParentId IN (SELECT Id FROM questions WHERE Id IS NOT NULL)
+GROUP BY ParentId
+"""

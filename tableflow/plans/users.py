@@ -235,6 +235,18 @@ def _with_local_day(responses: DataFrame) -> DataFrame:
     return responses.withColumn("local_day", local_day("fetched_at"))
 
 
+def daily_new_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per local day, the e-mails whose first valid fetch falls on that day.
+
+    The first day per address is a grouped minimum (partial aggregation, so
+    a heavily fetched address costs one row per map task), then counted per
+    day.  Stored users count as new on the day they are first fetched.
+    """
+    d = decoded(_with_local_day(_responses(spark, tables_dir))).filter(F.col("valid"))
+    first = d.groupBy(KEY).agg(F.min("local_day").alias("local_day"))
+    return first.groupBy("local_day").agg(F.count(F.lit(1)).alias("new_users"))
+
+
 def rejected_responses_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct rejected fetches per local day and reason."""
     rejected = decoded(_with_local_day(_responses(spark, tables_dir))).filter(~F.col("valid"))
@@ -492,3 +504,9 @@ v AS (SELECT seq, email, country FROM decoded WHERE valid)
 SELECT email, count(DISTINCT country) AS countries, arg_max(country, seq) AS latest_country
 FROM v GROUP BY email HAVING count(DISTINCT country) >= 2
 """
+
+DAILY_NEW_USERS_SQL = f"""
+WITH {DECODED_RESPONSES_CTE},
+first AS (SELECT email, min(local_day) AS local_day FROM decoded WHERE valid GROUP BY email)
+SELECT local_day, count(*) AS new_users FROM first GROUP BY local_day
+"""

@@ -32,6 +32,7 @@ CASES = {
     "owner_activity": (qa.owner_activity, qa.OWNER_ACTIVITY_SQL),
     "first_answer_delay": (qa.first_answer_delay, qa.FIRST_ANSWER_DELAY_SQL),
     "answers_before_question": (qa.answers_before_question, qa.ANSWERS_BEFORE_QUESTION_SQL),
+    "answer_scores_per_question": (qa.answer_scores_per_question, qa.ANSWER_SCORES_PER_QUESTION_SQL),
     "answers_per_question_export": (publish.answers_per_question_export, qa.ANSWERS_PER_QUESTION_SQL),
     "answers_per_question_job": (publish.answers_per_question_job, qa.ANSWERS_PER_QUESTION_SQL),
     "outputs_publish": (publish.outputs_publish, qa.ANSWERS_PER_QUESTION_SQL),
@@ -54,6 +55,7 @@ CASES = {
     "users_per_country": (users.users_per_country, users.USERS_PER_COUNTRY_SQL),
     "email_case_collisions": (users.email_case_collisions, users.EMAIL_CASE_COLLISIONS_SQL),
     "country_changes": (users.country_changes, users.COUNTRY_CHANGES_SQL),
+    "daily_new_users": (users.daily_new_users, users.DAILY_NEW_USERS_SQL),
     "rejected_responses_by_reason": (users.rejected_responses_by_reason, users.REJECTED_RESPONSES_BY_REASON_SQL),
     "responses_per_local_day": (users.responses_per_local_day, users.RESPONSES_PER_LOCAL_DAY_SQL),
     "late_responses": (users.late_responses, users.LATE_RESPONSES_SQL),
