@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tableflow.functions.casts import is_na, lenient_date, lenient_int, whole_number
@@ -74,3 +76,18 @@ def test_casts_match_reference_sql(spark):
     dates = [con.execute(f"SELECT {sql_date('x')} FROM (SELECT ? AS x)", [v]).fetchone()[0] for v in values]
     assert dates == [v for s, v in DATE_CASES if s is not None]
     assert spark is not None
+
+
+_NUMERIC_TEXT = st.text(alphabet=st.sampled_from(list("0123456789.+- \t\n")), max_size=8)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(_NUMERIC_TEXT, min_size=20, max_size=200))
+def test_lenient_int_equals_the_non_ansi_cast(spark, values):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        df = spark.createDataFrame([(v,) for v in values], "s string")
+        differing = df.filter(~lenient_int("s").eqNullSafe(F.col("s").cast("int"))).collect()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    assert differing == []
