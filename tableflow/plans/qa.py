@@ -476,8 +476,8 @@ FROM answers
 CAST_FAILURE_REPORT_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS rows,
        count(*) FILTER (WHERE {column} IS NULL) AS raw_null,
-       count(*) FILTER (WHERE trim({column}, ' \t\r\n') = 'NA') AS na,
-       count(*) FILTER (WHERE {column} IS NOT NULL AND trim({column}, ' \t\r\n') <> 'NA' AND {conv} IS NULL) AS failed
+       count(*) FILTER (WHERE trim({column}, ' ' || chr(9) || chr(10) || chr(13)) = 'NA') AS na,
+       count(*) FILTER (WHERE {column} IS NOT NULL AND trim({column}, ' ' || chr(9) || chr(10) || chr(13)) <> 'NA' AND {conv} IS NULL) AS failed
 FROM {table}"""
     for table, column, conv in [
         ("questions", "OwnerUserId", sql_int("OwnerUserId")),
