@@ -475,7 +475,7 @@ SELECT country, count(*) AS users FROM ({USER_INGEST_SQL}) GROUP BY country
 EMAIL_CASE_COLLISIONS_SQL = f"""
 WITH {DECODED_RESPONSES_CTE},
 exact AS (SELECT email FROM users UNION SELECT email FROM decoded WHERE valid)
-SELECT lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS folded, count(*) AS variants FROM exact GROUP BY 1 HAVING count(*) >= 2
+SELECT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS folded, count(*) AS variants FROM exact GROUP BY 1 HAVING count(*) >= 2
 """
 
 REJECTED_RESPONSES_BY_REASON_SQL = f"""
