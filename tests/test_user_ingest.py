@@ -167,3 +167,21 @@ def test_replay_day_reruns_alone_from_previous_snapshot(spark, scratch):
     got = {r.email: r.country for r in read_snapshot(spark, root, version=2).collect()}
     assert got == {"a@example.com": "Fiji", "b@example.com": "Peru", "z@example.com": "Mali"}
     assert {r.email: r.country for r in read_snapshot(spark, root, version=1).collect()}["a@example.com"] == "Peru"
+
+
+def test_users_table_ensure_refuses_nulls_and_keeps_rows(spark, scratch):
+    from tableflow.plans.publish import insert_required
+    from tableflow.sources.snapshots import table_ensure
+    from tableflow.sources.tables import USERS_SCHEMA_REQUIRED
+
+    root = scratch + "/users"
+    assert table_ensure(spark, root, USERS_SCHEMA_REQUIRED).count() == 0
+    rows = spark.createDataFrame(
+        [("", "Lee", "Peru", "u1", "p", "a@x.org"), ("B", None, "Peru", "u2", "p", "b@x.org"), ("C", "D", "E", "u3", "p", None)],
+        ", ".join(f"{c} string" for c in USER_COLUMNS),
+    )
+    table, refused = insert_required(spark, root, rows, list(USER_COLUMNS))
+    assert [r.email for r in table.collect()] == ["a@x.org"]
+    assert sorted(r.reason for r in refused.collect()) == ["email", "lastname"]
+    again = table_ensure(spark, root, USERS_SCHEMA_REQUIRED)
+    assert [tuple(r) for r in again.collect()] == [("", "Lee", "Peru", "u1", "p", "a@x.org")]
