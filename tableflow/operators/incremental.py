@@ -59,9 +59,16 @@ def missing_days(
 
 
 def write_day_partitions(df: DataFrame, path: str, day_col: str) -> None:
-    """Write ``df`` partitioned by ``day_col``, replacing only the days it holds."""
+    """Write ``df`` partitioned by ``day_col``, replacing only the days it holds.
+
+    The rows are rebalanced on the day first: each day's rows meet in few
+    tasks (so a day gets a few files, not one per upstream task), and
+    adaptive execution splits a day that holds a large share of the rows
+    into advisory-size pieces.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", day_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_col)
         .parquet(path)

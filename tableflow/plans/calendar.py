@@ -50,8 +50,12 @@ def response_local_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_routes(df: DataFrame, path: str) -> DataFrame:
-    """Write routed rows, one folder per route, and read them back."""
-    df.write.mode("overwrite").partitionBy("route").parquet(path)
+    """Write routed rows, one folder per route, and read them back.
+
+    Rebalanced on the route first, so each route gets a few files of
+    advisory size rather than one per upstream task.
+    """
+    df.hint("rebalance", "route").write.mode("overwrite").partitionBy("route").parquet(path)
     return df.sparkSession.read.schema(ROUTED_SCHEMA).parquet(path).select("seq", "fetched_at", "day", "route")
 
 

@@ -337,7 +337,8 @@ def user_ingest_daily_replay(
     flat = flat.filter(F.col("local_day") >= F.lit(start))
     if until is not None:
         flat = flat.filter(F.col("local_day") < F.lit(until))
-    flat.select("local_day", "seq", *USER_COLUMNS).write.mode("overwrite").partitionBy("local_day").parquet(by_day)
+    staged = flat.select("local_day", "seq", *USER_COLUMNS).hint("rebalance", "local_day")
+    staged.write.mode("overwrite").partitionBy("local_day").parquet(by_day)
     daily = spark.read.schema(f"seq bigint, {USERS_SCHEMA}, local_day date").parquet(by_day)
     if until is None:
         last = daily.agg(F.max("local_day")).first()[0]
