@@ -62,7 +62,7 @@ def test_whole_number_and_na(spark):
     assert [r.na for r in got] == [False, False, True, False, False, False, None]
 
 
-def test_casts_match_reference_sql(spark):
+def test_casts_match_reference_sql():
     """The DuckDB forms used by the reference SQL agree with the Spark casts."""
     import duckdb
 
@@ -75,7 +75,6 @@ def test_casts_match_reference_sql(spark):
     values = [s for s, _ in DATE_CASES if s is not None]
     dates = [con.execute(f"SELECT {sql_date('x')} FROM (SELECT ? AS x)", [v]).fetchone()[0] for v in values]
     assert dates == [v for s, v in DATE_CASES if s is not None]
-    assert spark is not None
 
 
 _NUMERIC_TEXT = st.text(alphabet=st.sampled_from(list("0123456789.+- \t\n")), max_size=8)

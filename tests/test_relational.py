@@ -44,7 +44,7 @@ def test_salted_join_splits_hot_keys_and_keeps_every_pair(spark):
     assert "Generate" in plan.executedPlan().toString()
 
 
-def test_require_not_null_and_flatten(spark):
+def test_require_not_null_and_flatten(spark, scratch):
     from tableflow.functions.responses import first_result, flatten_paths, json_decode
     from tableflow.operators.relational import drop_null_keys, group_count, preview, project_rename, require_not_null
     from tableflow.sources.tables import collection_scan
@@ -62,4 +62,7 @@ def test_require_not_null_and_flatten(spark):
     nested = spark.createDataFrame([('{"r": [{"n": {"f": "A"}}, {"n": {"f": "B"}}]}',), ('{"r": []}',)], "j string")
     parsed = nested.select(first_result(json_decode("j", "r array<struct<n: struct<f: string>>>").getField("r")).alias("u"))
     assert [r.f for r in flatten_paths(parsed, {"f": "u.n.f"}).collect()] == ["A", None]
-    assert collection_scan is not None
+    docs = scratch + "/docs"
+    spark.createDataFrame([("a", 1), ("b", None)], "k string, n int").write.json(docs)
+    scanned = collection_scan(spark, docs, "k string, n int, missing string")
+    assert sorted(tuple(r) for r in scanned.collect()) == [("a", 1, None), ("b", None, None)]

@@ -9,13 +9,12 @@ import datetime as dt
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from tableflow.functions.responses import USER_COLUMNS
 from tableflow.plans.users import ingest_users
 from tableflow.sources.tables import RESPONSES_SCHEMA
 from tableflow.streaming.answers import answers_per_question_live, read_answer_stream
-from tableflow.streaming.feed import daily_counts_feed, dedup_feed, quarantine_feed, read_feed, route_feed
+from tableflow.streaming.feed import daily_counts_feed, dedup_feed, quarantine_feed, route_feed
 from tableflow.streaming.users import ingest_users_stream
 
 USERS_DDL = ", ".join(f"{c} string" for c in USER_COLUMNS)
@@ -120,10 +119,9 @@ def test_answer_stream_counts_match_batch(spark, scratch):
     folder = f"{scratch}/answers"
     for k in range(4):
         spark.createDataFrame(answers[k * 5:(k + 1) * 5], "Id bigint, OwnerUserId string, CreationDate string, ParentId bigint, Score int, Body string").coalesce(1).write.parquet(f"{folder}/p{k}")
-    stream = spark.readStream.schema("Id bigint, OwnerUserId string, CreationDate string, ParentId bigint, Score int, Body string").option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(folder)
+    stream = read_answer_stream(spark, f"{folder}/*", files_per_batch=1)
     got = sorted(tuple(r) for r in answers_per_question_live(stream, questions, f"{scratch}/job").collect())
     assert got == [(1, 4), (2, 16)]
-    assert read_answer_stream is not None and F is not None
 
 
 def test_landing_stream_reads_each_file_once(spark, scratch):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tableflow.functions.responses import USER_COLUMNS, decode_bodies
 from tableflow.operators.keyed import upsert, upsert_versioned
-from tableflow.plans.users import apply_users, run_user_ingest
+from tableflow.plans.users import run_user_ingest
 
 
 def body(*users, extra=None) -> str:
@@ -141,7 +141,6 @@ def test_versioned_upsert_ignores_late_lower_seq(spark):
     after_new = upsert_versioned(current, newer, ["email"], "seq")
     after_old = upsert_versioned(after_new, older, ["email"], "seq")
     assert [tuple(r) for r in after_old.collect()] == [(5, "a@x.org", "five")]
-    assert apply_users is not None
 
 
 def test_replay_day_reruns_alone_from_previous_snapshot(spark, scratch):
