@@ -82,9 +82,10 @@ def hot_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
     ``1 / min_share`` keys can qualify, so the result has a proven size
     bound and may be broadcast.
     """
-    rows = df.select(key).filter(F.col(key).isNotNull())
-    total = rows.select(F.count(F.lit(1))).scalar()
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    counts = df.select(key).filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    # The total is summed from the per-key counts, so it reuses their shuffle
+    # instead of scanning the data again.
+    total = counts.select(F.sum("rows")).scalar()
     return counts.filter(F.col("rows") >= F.lit(min_share) * total)
 
 
