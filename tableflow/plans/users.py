@@ -318,6 +318,17 @@ def user_ingest_backfill(
     return users
 
 
+def users_as_of_day(spark: SparkSession, tables_dir: str, day: dt.date = dt.date(2023, 12, 31)) -> DataFrame:
+    """The users table as it stood at the end of local ``day``.
+
+    The stored users with the valid fetches of local days up to ``day``
+    applied (latest seq per e-mail wins): the table a daily run of ``day``
+    leaves behind, computed in one job instead of replaying each day.
+    """
+    responses = _with_local_day(_responses(spark, tables_dir)).filter(F.col("local_day") <= F.lit(day))
+    return ingest_users(responses.drop("local_day"), read_table(spark, tables_dir, "users"))
+
+
 def user_ingest_daily_replay(
     spark: SparkSession, tables_dir: str, start: dt.date = SCHEDULE_START, until: dt.date | None = None
 ) -> DataFrame:
@@ -511,3 +522,5 @@ WITH {DECODED_RESPONSES_CTE},
 first AS (SELECT email, min(local_day) AS local_day FROM decoded WHERE valid GROUP BY email)
 SELECT local_day, count(*) AS new_users FROM first GROUP BY local_day
 """
+
+USERS_AS_OF_DAY_SQL = _upsert_sql("local_day <= DATE '2023-12-31'")

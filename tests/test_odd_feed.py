@@ -63,6 +63,7 @@ CASES = {
     "user_ingest": (users.user_ingest, users.USER_INGEST_SQL),
     "user_ingest_csv_staged": (users.user_ingest_csv_staged, users.USER_INGEST_SQL),
     "user_changes": (users.user_changes, users.USER_CHANGES_SQL),
+    "users_as_of_day": (users.users_as_of_day, users.USERS_AS_OF_DAY_SQL),
     "users_per_country": (users.users_per_country, users.USERS_PER_COUNTRY_SQL),
     "email_case_collisions": (users.email_case_collisions, users.EMAIL_CASE_COLLISIONS_SQL),
     "country_changes": (users.country_changes, users.COUNTRY_CHANGES_SQL),
