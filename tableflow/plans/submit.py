@@ -33,7 +33,8 @@ def main(argv: list[str] | None = None) -> None:
     etl.add_argument("--workdir", required=True)
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"tableflow-{args.job}").getOrCreate()
+    # A batch application: no web UI is started.
+    spark = SparkSession.builder.appName(f"tableflow-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     try:
         if args.job == "count":
             count_job(spark, args.questions, args.answers, args.out)
