@@ -23,7 +23,7 @@ from tableflow.functions.calendar import local_day
 from tableflow.functions.responses import USER_COLUMNS, body_status, decode_bodies
 from tableflow.operators.approx import approx_distinct
 from tableflow.operators.incremental import missing_days
-from tableflow.operators.keyed import latest_per_key, upsert
+from tableflow.operators.keyed import latest_per_key, merge_latest, upsert
 from tableflow.sources.files import headerless_csv_stage, json_stage
 from tableflow.sources.snapshots import publish_snapshot, read_snapshot, table_ensure
 from tableflow.sources.tables import USERS_SCHEMA, read_table
@@ -348,8 +348,10 @@ def user_ingest_daily_replay(
     flat = flat.filter(F.col("local_day") >= F.lit(start))
     if until is not None:
         flat = flat.filter(F.col("local_day") < F.lit(until))
-    staged = flat.select("local_day", "seq", *USER_COLUMNS).hint("rebalance", "local_day")
-    staged.write.mode("overwrite").partitionBy("local_day").parquet(by_day)
+    # Each day's latest fetch per e-mail is picked once for all days (a partial
+    # aggregate); every day's run is then a single merge.
+    latest = latest_per_key(flat.select("local_day", "seq", *USER_COLUMNS), ["local_day", KEY], "seq")
+    latest.hint("rebalance", "local_day").write.mode("overwrite").partitionBy("local_day").parquet(by_day)
     daily = spark.read.schema(f"seq bigint, {USERS_SCHEMA}, local_day date").parquet(by_day)
     if until is None:
         last = daily.agg(F.max("local_day")).first()[0]
@@ -365,10 +367,14 @@ def user_ingest_daily_replay(
 
 
 def replay_day(spark: SparkSession, daily: DataFrame, users_root: str, day: dt.date, version: int) -> None:
-    """One daily run: upsert ``day``'s valid users onto snapshot ``version - 1``."""
+    """One daily run: apply ``day``'s latest user per e-mail onto snapshot ``version - 1``.
+
+    ``daily`` holds, per local day, at most one row per e-mail (its highest
+    seq that day).
+    """
     previous = read_snapshot(spark, users_root, version=version - 1)
-    batch = daily.filter(F.col("local_day") == F.lit(day)).drop("local_day")
-    publish_snapshot(apply_users(previous, batch), users_root, version=version)
+    batch = daily.filter(F.col("local_day") == F.lit(day)).select(*USER_COLUMNS)
+    publish_snapshot(merge_latest(previous.select(*USER_COLUMNS), batch, [KEY]), users_root, version=version)
 
 
 # ------------------------------------------------- reference SQL (DuckDB)

@@ -152,6 +152,7 @@ def test_replay_day_reruns_alone_from_previous_snapshot(spark, scratch):
     ddl = ", ".join(f"{c} string" for c in USER_COLUMNS)
     stored = spark.createDataFrame(STORED, ddl)
     day1, day2 = dt.date(2023, 11, 1), dt.date(2023, 11, 2)
+    # At most one row per e-mail and day, as the replay stages them.
     daily = spark.createDataFrame(
         [(1, *user("a@example.com", country="Peru"), day1), (2, *user("b@example.com"), day2), (3, *user("a@example.com", country="Fiji"), day2)],
         f"seq bigint, {ddl}, local_day date",
