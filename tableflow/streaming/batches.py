@@ -51,31 +51,21 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, {BATCH_COL} bigint").parquet(root).drop(BATCH_COL)
 
 
-def new_keys_only(
-    spark: SparkSession,
-    batch: DataFrame,
-    root: str,
-    schema: str,
-    key: str,
-    batch_id: int,
-    partition_col: str | None = None,
-) -> DataFrame:
+def new_keys_only(spark: SparkSession, batch: DataFrame, root: str, schema: str, key: str, batch_id: int) -> DataFrame:
     """Rows of ``batch`` whose ``key`` no earlier batch has written to ``root``.
 
-    With ``partition_col`` (a partition column of ``root`` that is a function
-    of ``key``, such as the day of a fetch), only the partitions holding the
-    batch's values are read, so the lookup costs what the batch's days hold
-    rather than the whole history.  The batch's distinct values of that
-    column are few (days of one micro-batch) and are collected to prune.
+    Nothing about the feed bounds when a key may come again, so every key
+    written so far is consulted - but only its key column: the earlier
+    output is semi-joined with the batch's distinct keys (the small side,
+    which adaptive execution broadcasts), and the few keys found are then
+    removed from the batch.
     """
     seen = earlier_batches(spark, root, schema, batch_id)
     if seen is None:
         return batch
-    if partition_col is not None:
-        values = [r[0] for r in batch.select(partition_col).distinct().collect()]
-        seen = seen.filter(F.col(partition_col).isin(values))
-        return batch.join(seen.select(key, partition_col), [key, partition_col], "left_anti")
-    return batch.join(seen.select(key), key, "left_anti")
+    keys = batch.select(key).distinct()
+    already = seen.select(key).join(keys, key, "left_semi")
+    return batch.join(already, key, "left_anti")
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -8,10 +8,10 @@ restart reads only files not yet processed.
 The feed is at-least-once: a fetch (``seq``) can land twice.  Jobs that must
 emit a fetch once reduce each batch to one row per ``seq`` (its earliest
 landing, chosen by a partial aggregate rather than a window) and drop the
-``seq`` values that earlier batches already emitted.  A repeated landing
-carries the same fetch time, hence the same local day, so outputs are
-partitioned by local day and the lookup reads only the days in the batch:
-its cost is bounded by event time, not by the length of the history.
+``seq`` values that earlier batches already emitted.  A ``seq`` may land
+again at any later time (and, in dirty feeds, with another fetch time), so
+the lookup covers every emitted ``seq``; it reads only that key column and
+joins it with the batch's keys, so its cost is a key scan, not a data scan.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from tableflow.plans.users import DECODED_RESPONSES_CTE
 from tableflow.sources.tables import RESPONSES_SCHEMA
 from tableflow.streaming.batches import new_keys_only, read_batches, run_until_caught_up, write_batch
 
-DEDUP_SCHEMA = "seq bigint, fetched_at timestamp, landed_at timestamp, body string, local_day date"
-QUARANTINE_SCHEMA = "seq bigint, fetched_at timestamp, reason string, local_day date"
+DEDUP_SCHEMA = "seq bigint, fetched_at timestamp, landed_at timestamp, body string"
+QUARANTINE_SCHEMA = "seq bigint, fetched_at timestamp, reason string"
 FETCH_DAY_SCHEMA = "seq bigint, landed_at timestamp, on_time boolean, local_day date"
 
 
@@ -52,12 +52,11 @@ def dedup_feed(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         firsts = first_landing(batch, ["seq", "fetched_at", "landed_at", "body"])
-        firsts = firsts.withColumn("local_day", local_day("fetched_at"))
-        fresh = new_keys_only(spark, firsts, out, DEDUP_SCHEMA, "seq", batch_id, partition_col="local_day")
-        write_batch(fresh.select("seq", "fetched_at", "landed_at", "body", "local_day"), out, batch_id, "local_day")
+        fresh = new_keys_only(spark, firsts, out, DEDUP_SCHEMA, "seq", batch_id)
+        write_batch(fresh.select("seq", "fetched_at", "landed_at", "body"), out, batch_id)
 
     run_until_caught_up(stream.writeStream.foreachBatch(fold), checkpoint)
-    return read_batches(spark, out, DEDUP_SCHEMA).drop("local_day")
+    return read_batches(spark, out, DEDUP_SCHEMA)
 
 
 def quarantine_feed(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -67,12 +66,11 @@ def quarantine_feed(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     def fold(batch: DataFrame, batch_id: int) -> None:
         rejected = decode_bodies(batch).filter(~F.col("valid")).select("seq", "fetched_at", "landed_at", "reason")
         firsts = first_landing(rejected, ["seq", "fetched_at", "landed_at", "reason"])
-        firsts = firsts.withColumn("local_day", local_day("fetched_at"))
-        fresh = new_keys_only(spark, firsts, out, QUARANTINE_SCHEMA, "seq", batch_id, partition_col="local_day")
-        write_batch(fresh.select("seq", "fetched_at", "reason", "local_day"), out, batch_id, "local_day")
+        fresh = new_keys_only(spark, firsts, out, QUARANTINE_SCHEMA, "seq", batch_id)
+        write_batch(fresh.select("seq", "fetched_at", "reason"), out, batch_id)
 
     run_until_caught_up(stream.writeStream.foreachBatch(fold), checkpoint)
-    return read_batches(spark, out, QUARANTINE_SCHEMA).drop("local_day")
+    return read_batches(spark, out, QUARANTINE_SCHEMA)
 
 
 def daily_counts_feed(stream: DataFrame, out: str, late_out: str, checkpoint: str, grace_hours: int = 24) -> DataFrame:
@@ -88,7 +86,7 @@ def daily_counts_feed(stream: DataFrame, out: str, late_out: str, checkpoint: st
     def fold(batch: DataFrame, batch_id: int) -> None:
         firsts = first_landing(batch, ["seq", "fetched_at", "landed_at"])
         firsts = firsts.withColumn("local_day", local_day("fetched_at"))
-        fresh = new_keys_only(spark, firsts, out, FETCH_DAY_SCHEMA, "seq", batch_id, partition_col="local_day")
+        fresh = new_keys_only(spark, firsts, out, FETCH_DAY_SCHEMA, "seq", batch_id)
         deadline = local_midnight(F.date_add("local_day", 1)) + F.expr(f"INTERVAL {grace_hours} HOURS")
         rows = fresh.select("seq", "landed_at", (F.col("landed_at") <= deadline).alias("on_time"), "local_day")
         write_batch(rows, out, batch_id, "local_day")
@@ -117,14 +115,14 @@ def route_feed(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
 # ------------------------------------------------- reference SQL (DuckDB)
 
 RESPONSES_DEDUP_SQL = """
-SELECT seq, arg_min(fetched_at, landed_at) AS fetched_at, min(landed_at) AS landed_at, arg_min(body, landed_at) AS body
-FROM responses GROUP BY seq
+SELECT seq, fetched_at, landed_at, body FROM responses
+QUALIFY row_number() OVER (PARTITION BY seq ORDER BY landed_at, fetched_at, body NULLS FIRST) = 1
 """
 
 RESPONSES_PER_DAY_SQL = """
 WITH f AS (
-  SELECT seq, min(landed_at) AS landed_at, min(CAST(timezone('UTC', fetched_at) + INTERVAL 7 HOUR AS DATE)) AS local_day
-  FROM responses GROUP BY seq),
+  SELECT seq, landed_at, CAST(timezone('UTC', fetched_at) + INTERVAL 7 HOUR AS DATE) AS local_day FROM responses
+  QUALIFY row_number() OVER (PARTITION BY seq ORDER BY landed_at, fetched_at) = 1),
 c AS (
   SELECT local_day,
          timezone('UTC', landed_at) <= CAST(local_day + INTERVAL 2 DAY AS TIMESTAMP) - INTERVAL 7 HOUR AS on_time
@@ -137,7 +135,7 @@ REJECTED_RESPONSES_SQL = (
     "WITH "
     + DECODED_RESPONSES_CTE
     + """
-SELECT seq, arg_min(fetched_at, landed_at) AS fetched_at, arg_min(reason, landed_at) AS reason
-FROM decoded WHERE NOT valid GROUP BY seq
+SELECT seq, fetched_at, reason FROM decoded WHERE NOT valid
+QUALIFY row_number() OVER (PARTITION BY seq ORDER BY landed_at, fetched_at, reason) = 1
 """
 )

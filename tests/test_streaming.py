@@ -190,3 +190,18 @@ def test_stream_upsert_recovers_from_a_failed_batch(spark, scratch):
         stream_upsert(stream(), initial, ["k"], "seq", f"{scratch}/job", failing)
     got = stream_upsert(stream(), initial, ["k"], "seq", f"{scratch}/job")
     assert sorted(tuple(r) for r in got.collect()) == [("a", "three"), ("b", "four"), ("c", "late"), ("z", "kept")]
+
+
+def test_dedup_keeps_a_fetch_once_across_days(spark, scratch):
+    # Made-up dirty feed: seq 7 lands again two days later with another fetch time.
+    rows = [
+        (7, T0, T0 + dt.timedelta(minutes=1), None),
+        (8, T0 + dt.timedelta(hours=1), T0 + dt.timedelta(hours=2), fake_body("e@x.org")),
+        (7, T0 + dt.timedelta(days=2), T0 + dt.timedelta(days=2, minutes=1), fake_body("f@x.org")),
+    ]
+    folder = f"{scratch}/feed"
+    land(spark, rows, folder, 3)
+    dedup = dedup_feed(stream_of(spark, folder), f"{scratch}/d", f"{scratch}/dc").collect()
+    assert sorted((r.seq, r.body) for r in dedup) == [(7, None), (8, fake_body("e@x.org"))]
+    counts = daily_counts_feed(stream_of(spark, folder), f"{scratch}/f", f"{scratch}/late", f"{scratch}/fc").collect()
+    assert sum(r.on_time + r.late for r in counts) == 2
