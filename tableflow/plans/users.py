@@ -420,6 +420,8 @@ decoded AS (
 )
 
 _COLS = ", ".join(USER_COLUMNS)
+# Ties on seq go to the greatest values, as the Spark pick (max of a struct) does.
+_COLS_DESC = ", ".join(f"{c} DESC" for c in USER_COLUMNS)
 
 RESPONSE_SCAN_SQL = f"""
 WITH {DECODED_RESPONSES_CTE}
@@ -454,7 +456,7 @@ def _upsert_sql(batch_filter: str, stored: str = "users") -> str:
 WITH {DECODED_RESPONSES_CTE},
 latest AS (
   SELECT {_COLS} FROM decoded WHERE valid AND ({batch_filter})
-  QUALIFY row_number() OVER (PARTITION BY email ORDER BY seq DESC, {_COLS}) = 1)
+  QUALIFY row_number() OVER (PARTITION BY email ORDER BY seq DESC, {_COLS_DESC}) = 1)
 SELECT {_COLS} FROM latest
 UNION ALL
 SELECT {_COLS} FROM {stored} WHERE email NOT IN (SELECT email FROM latest)
@@ -476,7 +478,7 @@ USER_CHANGES_SQL = f"""
 WITH {DECODED_RESPONSES_CTE},
 latest AS (
   SELECT {_COLS} FROM decoded WHERE valid
-  QUALIFY row_number() OVER (PARTITION BY email ORDER BY seq DESC, {_COLS}) = 1)
+  QUALIFY row_number() OVER (PARTITION BY email ORDER BY seq DESC, {_COLS_DESC}) = 1)
 SELECT coalesce(l.email, u.email) AS email,
        CASE WHEN u.email IS NULL THEN 'inserted'
             WHEN l.email IS NOT NULL AND (l.firstname IS DISTINCT FROM u.firstname OR l.lastname IS DISTINCT FROM u.lastname
@@ -519,7 +521,8 @@ WHERE landed_at > last_run
 COUNTRY_CHANGES_SQL = f"""
 WITH {DECODED_RESPONSES_CTE},
 v AS (SELECT seq, email, country FROM decoded WHERE valid)
-SELECT email, count(DISTINCT country) AS countries, arg_max(country, seq) AS latest_country
+SELECT email, count(DISTINCT country) AS countries,
+       max_by(country, (seq, country)) AS latest_country
 FROM v GROUP BY email HAVING count(DISTINCT country) >= 2
 """
 
