@@ -185,3 +185,14 @@ def test_users_table_ensure_refuses_nulls_and_keeps_rows(spark, scratch):
     assert sorted(r.reason for r in refused.collect()) == ["email", "lastname"]
     again = table_ensure(spark, root, USERS_SCHEMA_REQUIRED)
     assert [tuple(r) for r in again.collect()] == [("", "Lee", "Peru", "u1", "p", "a@x.org")]
+
+
+def test_versioned_upsert_settles_equal_order_values_like_the_batch_pick(spark):
+    current = spark.createDataFrame([(None, "a@x.org", "stored")], "seq bigint, email string, v string")
+    low = spark.createDataFrame([(5, "a@x.org", "alpha")], "seq bigint, email string, v string")
+    high = spark.createDataFrame([(5, "a@x.org", "omega")], "seq bigint, email string, v string")
+    for first, second in [(low, high), (high, low)]:
+        table = upsert_versioned(upsert_versioned(current, first, ["email"], "seq"), second, ["email"], "seq")
+        assert [tuple(r) for r in table.collect()] == [(5, "a@x.org", "omega")]
+    both = upsert_versioned(current, low.unionByName(high), ["email"], "seq")
+    assert [tuple(r) for r in both.collect()] == [(5, "a@x.org", "omega")]
