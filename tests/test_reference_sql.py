@@ -70,7 +70,7 @@ CASES = {
 
 def _folders(data_dir):
     folders = [os.path.join(data_dir, "sf0.01")]
-    odd = os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")
+    odd = os.path.join(data_dir, "odd")
     if os.path.isdir(odd):
         folders.append(odd)
     return folders
