@@ -46,8 +46,6 @@ BODY_SCHEMA = (
 # Fallback for bodies whose results do not fit BODY_SCHEMA: only the length.
 _RESULTS_ONLY_SCHEMA = "results array<string>"
 
-DECODED_COLUMNS = ("decodes", "n_results", *USER_COLUMNS, "valid", "reason")
-
 
 def json_decode(col: Column | str, schema: str) -> Column:
     """Parse JSON text under ``schema``; malformed text never fails the job.

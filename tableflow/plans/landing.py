@@ -23,7 +23,6 @@ from tableflow.sources.landing import (
 from tableflow.sources.tables import read_table
 from tableflow.sources.workspace import run_dir
 
-REJECTED_SCHEMA = "path string, member string, reason string"
 LOAD_LOG_SCHEMA = "path string, loaded_at timestamp, rows_loaded bigint"
 
 

@@ -31,7 +31,6 @@ from tableflow.sources.workspace import run_dir
 
 KEY = "email"
 STAGED_SCHEMA = "seq bigint, " + USERS_SCHEMA
-QUARANTINE_SCHEMA = "seq bigint, fetched_at timestamp, reason string"
 
 # ------------------------------------------------------------- transforms
 

@@ -30,8 +30,6 @@ from tableflow.functions.casts import whole_number
 QUESTIONS_HEADER = "Id,OwnerUserId,CreationDate,ClosedDate,Score,Title,Body"
 ANSWERS_HEADER = "Id,OwnerUserId,CreationDate,ParentId,Score,Body"
 
-SOURCE_KINDS = ("questions", "answers", "bad_header", "ignored", "unreadable")
-
 PARSED_SCHEMA = "path string, member string, kind string, records bigint, record_no bigint, fields array<string>"
 
 
