@@ -10,8 +10,6 @@ row per accepted source.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +30,9 @@ def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int | N
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     files = reader.load(landing_dir)
+    # Spark lists files with their full URI; keep the part below the folder.
     root = landing_dir.rstrip("/") + "/"
-    relative = F.regexp_replace(F.col("path"), "^.*?" + re.escape(root).replace("\\/", "/"), "")
+    relative = F.regexp_replace(F.col("path"), "^.*?\\Q" + root + "\\E", "")
     return files.select(relative.alias("path"), "content")
 
 
