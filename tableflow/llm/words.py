@@ -9,19 +9,23 @@ UTF-8 character.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 # Texts are handled in slices of about this many bytes, which bounds the
 # memory of the numpy passes; a longer single text forms a slice of its own.
 SLICE_BYTES = 4 << 20
 
-_RNG = np.random.default_rng(20240131)
-_BYTE_CODES = _RNG.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+# Spans up to this length are hashed eight bytes at a time, for all spans at once.
+_SHORT = 64
+_MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -29,19 +33,6 @@ SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
-_powers: dict[int, np.ndarray] = {}
-
-
-def _power_table(base: int, n: int) -> np.ndarray:
-    """``base ** i`` modulo 2**64 for ``i < n``, kept for the next batch."""
-    table = _powers.get(base)
-    if table is None or len(table) < n:
-        size = max(n, SLICE_BYTES + 1)
-        factors = np.full(size, base, dtype=np.uint64)
-        factors[0] = 1
-        table = _powers[base] = np.multiply.accumulate(factors)
-    return table[:n]
-
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Scatter 64-bit values so that every output bit depends on every input bit."""
@@ -53,14 +44,26 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """For each position the eight bytes from there on as a little-endian number, zeros behind the end."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray((len(data) + 1,), "<u8", padded, 0, (1,))
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of each byte span ``data[start:end]``; equal bytes give equal hashes."""
-    if not len(starts):
-        return np.zeros(0, dtype=np.uint64)
-    prefix = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _power_table(_BASE, len(data)), out=prefix[1:])
-    body = (prefix[ends] - prefix[starts]) * _power_table(_INVERSE, len(data) + 1)[starts]
-    return mix(body + (ends - starts).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+    lengths = ends - starts
+    hashes = mix(lengths.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+    windows, live, done = eight_bytes(data), np.arange(len(starts)), 0
+    while len(live) and done < _SHORT:
+        chunk = windows[starts[live] + done] & _MASKS[np.minimum(lengths[live] - done, 8)]
+        hashes[live] = mix(hashes[live] * np.uint64(0x9E3779B97F4A7C15) + chunk)
+        done += 8
+        live = live[lengths[live] > done]
+    for i in live:
+        rest = hashlib.blake2b(data[starts[i] + done : ends[i]], digest_size=8, key=int(hashes[i]).to_bytes(8, "little"))
+        hashes[i] = int.from_bytes(rest.digest(), "little")
+    return hashes
 
 
 class Texts:
@@ -114,17 +117,33 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, in
         row = end
 
 
-def map_texts(
-    transform: Callable[[pa.RecordBatch, Texts], pa.RecordBatch], text: str = "text"
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A function for ``mapInArrow`` that calls ``transform`` on each slice of rows and their texts."""
+def with_text_columns(
+    df: DataFrame,
+    compute: Callable[[Texts, pa.RecordBatch], list],
+    added: str,
+    text: str = "text",
+    drop: tuple[str, ...] = (),
+) -> DataFrame:
+    """Add columns computed from the texts of ``df``, many texts at a time.
+
+    ``compute`` gets a slice of texts and their rows and returns one array for
+    each column that the DDL string ``added`` declares.  Columns of ``df``
+    with such a name, and those in ``drop``, are left out.
+    """
+    new = StructType.fromDDL(added)
+    kept = [c for c in df.columns if c not in drop and c not in new.names]
+    source = text if text in kept else "_text"
+    rows = df.select(*[F.col(f"`{c}`") for c in kept], *([] if text in kept else [F.col(text).alias(source)]))
+    types = [to_arrow_type(f.dataType) for f in new]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end, texts in slices(batch.column(batch.schema.get_field_index(text))):
-                yield transform(batch.slice(start, end - start), texts)
+            for start, end, texts in slices(batch.column(batch.schema.get_field_index(source))):
+                part = batch.slice(start, end - start)
+                values = [v if isinstance(v, pa.Array) else pa.array(v, t) for v, t in zip(compute(texts, part), types)]
+                yield pa.RecordBatch.from_arrays([part.column(i) for i in range(len(kept))] + values, kept + new.names)
 
-    return run
+    return rows.mapInArrow(run, StructType([rows.schema[c] for c in kept] + list(new)))
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
