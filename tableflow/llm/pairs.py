@@ -94,7 +94,9 @@ def group_pairs(
             yield pair({c: np.concatenate([h[c] for h in held]) for c in names})
 
     schema = ", ".join([f"{c} {types[c]}" for c in order] + [f"first_{c} {types[c]}" for c in order])
-    return rows.repartition(key).sortWithinPartitions(key, *order).mapInArrow(run, schema)
+    # Spark leaves out a repartition by the very column that a join below has partitioned by, and may then
+    # re-plan that join without it; a hash of the column keeps the groups whole.
+    return rows.repartition(F.xxhash64(key)).sortWithinPartitions(key, *order).mapInArrow(run, schema)
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
