@@ -20,14 +20,14 @@ _WS = r"[ \t\r\n]*"
 # digit or the decimal point after the sign ('.' alone is zero, '-' alone is
 # not a number).  Rewritten to sign, '0', digits: '12.9' -> '012',
 # '-.5' -> '-0', so the integer cast truncates toward zero.
-_NUMBER = rf"^{_WS}([+-]?)(?=[0-9.])([0-9]*)(?:\.[0-9]*)?{_WS}$"
+_NUMBER = rf"^{_WS}([+-]?)(?=[0-9.])([0-9]*)(?:\.[0-9]*)?{_WS}\z"
 _NUMBER_AS_INT = "$10$2"  # group 1, a literal '0', group 2
 
 # A four digit year, optionally '-' and a one or two digit month, optionally
 # '-' and a one or two digit day; then the end, or 'T' or a space followed by
 # anything (a time, an offset, junk).  (?s) lets the tail span lines.
 # Rewritten to 'yyyy|m|d' with empty parts for a missing month or day.
-_DATE = rf"(?s)^{_WS}([0-9]{{4}})(?:-([0-9]{{1,2}})(?:-([0-9]{{1,2}}))?)?(?:{_WS}$|[T ].*$)"
+_DATE = rf"(?s)^{_WS}([0-9]{{4}})(?:-([0-9]{{1,2}})(?:-([0-9]{{1,2}}))?)?(?:{_WS}\z|[T ].*\z)"
 _DATE_PARTS = "$1|$2|$3"
 
 

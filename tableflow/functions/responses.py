@@ -31,17 +31,9 @@ USER_PATHS = {
 
 _CORRUPT = "_corrupt_record"
 
-# Only the paths above are declared, so everything else in a body is skipped.
-# Leaves are parsed as variants so that a value counts only if it is a JSON
-# string: a number, boolean or object at a user path is treated as missing.
-BODY_SCHEMA = (
-    "results array<struct<"
-    "name: struct<first: variant, last: variant>, "
-    "location: struct<country: variant>, "
-    "login: struct<username: variant, password: variant>, "
-    "email: variant>>, "
-    f"{_CORRUPT} string"
-)
+# ``results`` is kept as a variant, so that only the paths taken from its first
+# element matter: later elements and other fields may have any form.
+BODY_SCHEMA = f"results variant, {_CORRUPT} string"
 
 # Fallback for bodies whose results do not fit BODY_SCHEMA: only the length.
 _RESULTS_ONLY_SCHEMA = "results array<string>"
@@ -99,16 +91,13 @@ def decode_bodies(df: DataFrame, body: str = "body") -> DataFrame:
         .when(~corrupt, F.lit(True))
         .otherwise(F.json_object_keys(F.col(body)).isNotNull())
     )
-    n_results = F.when(~corrupt, F.array_size(p.getField("results"))).otherwise(
+    results = p.getField("results")
+    n_results = F.when(~corrupt, F.array_size(F.try_variant_get(results, "$", "array<variant>"))).otherwise(
         F.array_size(F.from_json(F.col(body), _RESULTS_ONLY_SCHEMA).getField("results"))
     )
-    first = F.when(~corrupt, first_result(p.getField("results")))
-    fields = {}
-    for name, path in USER_PATHS.items():
-        leaf = first
-        for part in path:
-            leaf = leaf.getField(part)
-        fields[name] = text_leaf(leaf)
+    fields = {
+        name: text_leaf(F.try_variant_get(results, "$[0]." + ".".join(path), "variant")) for name, path in USER_PATHS.items()
+    }
     staged = staged.select(
         *df.columns,
         decodes.alias("decodes"),

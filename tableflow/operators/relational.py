@@ -74,19 +74,14 @@ def child_counts(
     )
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
-    """Keys holding at least ``min_share`` of the rows with a non-null ``key``.
+def hot_keys(df: DataFrame, key: str, least_rows: int) -> DataFrame:
+    """Keys with more than ``least_rows`` rows and their row counts (``key``, ``rows``).
 
-    Returns ``key`` and ``rows`` (its row count).  A grouped count with
-    partial aggregation; the population size is a scalar subquery.  At most
-    ``1 / min_share`` keys can qualify, so the result has a proven size
-    bound and may be broadcast.
+    A grouped count with partial aggregation.  At most the number of rows
+    divided by ``least_rows`` keys can qualify.
     """
     counts = df.select(key).filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    # The total is summed from the per-key counts, so it reuses their shuffle
-    # instead of scanning the data again.
-    total = counts.select(F.sum("rows")).scalar()
-    return counts.filter(F.col("rows") >= F.lit(min_share) * total)
+    return counts.filter(F.col("rows") > least_rows)
 
 
 def salted_join(
@@ -95,13 +90,12 @@ def salted_join(
     big_key: str,
     small_key: str,
     how: str = "inner",
-    min_share: float = 0.001,
     rows_per_task: int = 2_000_000,
 ) -> DataFrame:
     """Equi-join ``big`` to ``small`` with the hot keys of ``big`` split up.
 
-    Keys holding at least ``min_share`` of ``big`` (found by
-    :func:`hot_keys`: at most ``1 / min_share`` of them, so they are
+    Keys of ``big`` with more rows than one task should get (found by
+    :func:`hot_keys`: one for each ``rows_per_task`` rows at most, so they are
     broadcast) get ``ceil(rows / rows_per_task)`` salt buckets.  Each row of
     ``big`` with a hot key takes a bucket from a hash of its values, so that
     key's rows spread over as many tasks as its size needs; the rows of
@@ -111,7 +105,7 @@ def salted_join(
     ``inner``, ``left``, ``left_semi`` and ``left_anti``.  Column names of
     the two sides must not clash.
     """
-    hot = hot_keys(big, big_key, min_share).select(
+    hot = hot_keys(big, big_key, rows_per_task).select(
         F.col(big_key).alias("_hot"), F.ceil(F.col("rows") / F.lit(rows_per_task)).cast("int").alias("_buckets")
     )
     hot = F.broadcast(hot)

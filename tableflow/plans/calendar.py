@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableflow.functions.calendar import local_day, route_for_weekday, utc_date, weekday_name
+from tableflow.functions.calendar import local_day, local_midnight, route_for_weekday, utc_date, weekday_name
 from tableflow.operators.incremental import missing_days, write_day_partitions
 from tableflow.sources.snapshots import publish_snapshot
 from tableflow.sources.tables import read_table
@@ -82,10 +82,14 @@ def backfill(
     Returns the rows written.
     """
     spark = responses.sparkSession
-    labelled = responses.select("seq", "fetched_at", "body", local_day("fetched_at").alias("local_day"))
+    # The range on the fetch time reaches the scan; the day itself is computed.
+    near = responses.filter((F.col("fetched_at") >= local_midnight(F.lit(start))) & (F.col("fetched_at") < local_midnight(F.lit(until))))
+    labelled = near.select("seq", "fetched_at", "body", local_day("fetched_at").alias("local_day"))
     selected = missing_days(labelled, "local_day", done, "run_day", start, until, catchup=catchup)
+    # At most one day for each day of the schedule.
+    days = [r["local_day"] for r in selected.select("local_day").distinct().collect()]
     write_day_partitions(selected, out, "local_day")
-    written = spark.read.schema(BACKFILL_SCHEMA).parquet(out)
+    written = spark.read.schema(BACKFILL_SCHEMA).parquet(out).filter(F.col("local_day").isin(days))
     filled = written.select(F.col("local_day").alias("run_day")).distinct()
     publish_snapshot(done.unionByName(filled.select("run_day", F.current_timestamp().alias("finished_at"))), done_root)
     return written.select("seq", "fetched_at", "local_day", "body")

@@ -23,9 +23,9 @@ from tableflow.functions.calendar import local_day
 from tableflow.functions.responses import USER_COLUMNS, body_status, decode_bodies
 from tableflow.operators.approx import approx_distinct
 from tableflow.operators.incremental import missing_days
-from tableflow.operators.keyed import latest_per_key, merge_latest, upsert
+from tableflow.operators.keyed import latest_per_key, upsert, upsert_versioned
 from tableflow.sources.files import headerless_csv_stage, json_stage
-from tableflow.sources.snapshots import publish_snapshot, read_snapshot, table_ensure
+from tableflow.sources.snapshots import path_exists, publish_snapshot, read_snapshot, snapshot_versions
 from tableflow.sources.tables import USERS_SCHEMA, read_table
 from tableflow.sources.workspace import run_dir
 
@@ -105,8 +105,12 @@ def response_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine(rejected: DataFrame, path: str) -> None:
-    """Append rejected fetches (seq, fetched_at, reason) to the quarantine table."""
-    rejected.select("seq", "fetched_at", "reason").write.mode("append").parquet(path)
+    """Append rejected fetches (seq, fetched_at, reason) that the quarantine table does not hold yet."""
+    rows = rejected.select("seq", "fetched_at", "reason")
+    if path_exists(rows.sparkSession, path):
+        held = rows.sparkSession.read.schema("seq bigint, fetched_at timestamp, reason string").parquet(path)
+        rows = rows.join(held, ["seq", "fetched_at", "reason"], "left_anti")
+    rows.write.mode("append").parquet(path)
 
 
 def user_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,8 +158,10 @@ def run_user_ingest(
     4. upsert by e-mail, latest seq wins, and publish a complete snapshot.
     """
     users_root = f"{workdir}/users"
-    table_ensure(spark, users_root, USERS_SCHEMA)
-    current = read_snapshot(spark, users_root).unionByName(stored.select(*USER_COLUMNS))
+    # Stored users are loaded only when the table is created, so a rerun does not add them again.
+    if not snapshot_versions(spark, users_root):
+        publish_snapshot(stored.select(*USER_COLUMNS), users_root)
+    current = read_snapshot(spark, users_root)
     # The bodies are parsed once; only the narrow decoded columns are kept
     # (spilling to disk if needed) for the quarantine and the staging.
     d = decoded(responses).select("seq", "fetched_at", "valid", "reason", *USER_COLUMNS)
@@ -356,24 +362,26 @@ def user_ingest_daily_replay(
         last = daily.agg(F.max("local_day")).first()[0]
         until = (last + dt.timedelta(days=1)) if last is not None else start
     users_root = f"{workdir}/users"
-    publish_snapshot(read_table(spark, tables_dir, "users"), users_root, version=0)
+    stored = read_table(spark, tables_dir, "users").withColumn("seq", F.lit(None).cast("bigint"))
+    publish_snapshot(stored, users_root, version=0)
     day, version = start, 0
     while day < until:
         version += 1
         replay_day(spark, daily, users_root, day, version)
         day += dt.timedelta(days=1)
-    return read_snapshot(spark, users_root, version=version)
+    return read_snapshot(spark, users_root, version=version).select(*USER_COLUMNS)
 
 
 def replay_day(spark: SparkSession, daily: DataFrame, users_root: str, day: dt.date, version: int) -> None:
     """One daily run: apply ``day``'s latest user per e-mail onto snapshot ``version - 1``.
 
     ``daily`` holds, per local day, at most one row per e-mail (its highest
-    seq that day).
+    seq that day).  Snapshots keep the seq of each user, so a fetch with a
+    lower seq on a later day does not replace a newer one.
     """
     previous = read_snapshot(spark, users_root, version=version - 1)
-    batch = daily.filter(F.col("local_day") == F.lit(day)).select(*USER_COLUMNS)
-    publish_snapshot(merge_latest(previous.select(*USER_COLUMNS), batch, [KEY]), users_root, version=version)
+    batch = daily.filter(F.col("local_day") == F.lit(day)).select(*previous.columns)
+    publish_snapshot(upsert_versioned(previous, batch, [KEY], "seq"), users_root, version=version)
 
 
 # ------------------------------------------------- reference SQL (DuckDB)

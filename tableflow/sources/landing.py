@@ -39,10 +39,14 @@ def _make_parser(questions_header: str, answers_header: str, batch_rows: int):
     def parse(batches):
         import csv
         import io
+        import sys
         import zipfile
+        import zlib
 
         import pandas as pd
 
+        csv.field_size_limit(sys.maxsize)
+        damaged = (zipfile.BadZipFile, zlib.error, OSError, ValueError, NotImplementedError, EOFError, RuntimeError)
         headers = {questions_header: "questions", answers_header: "answers"}
         out = {"path": [], "member": [], "kind": [], "records": [], "record_no": [], "fields": []}
 
@@ -90,19 +94,24 @@ def _make_parser(questions_header: str, answers_header: str, batch_rows: int):
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 data = bytes(content) if content is not None else b""
-                if data[:4] == b"PK\x03\x04":
+                if data[:4] in (b"PK\x03\x04", b"PK\x05\x06"):  # the latter has no members
                     try:
                         archive = zipfile.ZipFile(io.BytesIO(data))
                         members = [m for m in archive.infolist() if not m.is_dir()]
-                    except (zipfile.BadZipFile, OSError, ValueError):
+                    except damaged:
                         emit(path, None, "unreadable", None, 0, None)
                         continue
                     for info in members:
+                        # A first pass finds damage and encryption, so that a rejected member gives no rows.
                         try:
                             with archive.open(info) as raw:
-                                yield from source(path, info.filename, info.filename, raw)
-                        except (zipfile.BadZipFile, OSError, ValueError, NotImplementedError, EOFError):
+                                while raw.read(1 << 20):
+                                    pass
+                        except damaged:
                             emit(path, info.filename, "unreadable", None, 0, None)
+                            continue
+                        with archive.open(info) as raw:
+                            yield from source(path, info.filename, info.filename, raw)
                 else:
                     yield from source(path, None, path, io.BytesIO(data))
                 if len(out["path"]) >= batch_rows:

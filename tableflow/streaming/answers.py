@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from tableflow.sources.snapshots import path_exists, publish_snapshot, read_snapshot
 from tableflow.sources.tables import ANSWERS_SCHEMA
-from tableflow.streaming.batches import run_until_caught_up
+from tableflow.streaming.batches import LATE_FILES, run_until_caught_up
 
 COUNTS_SCHEMA = "Id bigint, number_of_answers bigint"
 
 
 def read_answer_stream(spark, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Landed answer files as a stream under the declared answers schema."""
-    reader = spark.readStream.schema(ANSWERS_SCHEMA)
+    reader = spark.readStream.schema(ANSWERS_SCHEMA).options(**LATE_FILES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source)

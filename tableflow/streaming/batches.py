@@ -68,6 +68,11 @@ def new_keys_only(spark: SparkSession, batch: DataFrame, root: str, schema: str,
     return batch.join(already, key, "left_anti")
 
 
+# Spark's file source skips files much older than the newest one it has seen,
+# by default seven days; landing folders get such files, so none is too old.
+LATE_FILES = {"maxFileAge": "36500d"}
+
+
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, then stop (restartable via ``checkpoint``)."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -24,7 +24,7 @@ from tableflow.functions.responses import decode_bodies
 from tableflow.plans.calendar import ROUTED_SCHEMA, routed
 from tableflow.plans.users import DECODED_RESPONSES_CTE
 from tableflow.sources.tables import RESPONSES_SCHEMA
-from tableflow.streaming.batches import new_keys_only, read_batches, run_until_caught_up, write_batch
+from tableflow.streaming.batches import LATE_FILES, new_keys_only, read_batches, run_until_caught_up, write_batch
 
 DEDUP_SCHEMA = "seq bigint, fetched_at timestamp, landed_at timestamp, body string"
 QUARANTINE_SCHEMA = "seq bigint, fetched_at timestamp, reason string"
@@ -33,7 +33,7 @@ FETCH_DAY_SCHEMA = "seq bigint, landed_at timestamp, on_time boolean, local_day
 
 def read_feed(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """The landed feed as a stream, under its declared schema."""
-    reader = spark.readStream.schema(RESPONSES_SCHEMA)
+    reader = spark.readStream.schema(RESPONSES_SCHEMA).options(**LATE_FILES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source)

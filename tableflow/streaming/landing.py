@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableflow.sources.landing import answer_records, question_records, source_summary, unpack_landed
-from tableflow.streaming.batches import read_batches, run_until_caught_up, write_batch
+from tableflow.streaming.batches import LATE_FILES, read_batches, run_until_caught_up, write_batch
 
 SOURCES_SCHEMA = "path string, member string, kind string, records bigint"
 # Fixed schema of Spark's binaryFile source.
@@ -27,6 +27,7 @@ def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int | N
     ``path`` is relative to ``landing_dir``.
     """
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
+    reader = reader.options(**LATE_FILES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     files = reader.load(landing_dir)

@@ -9,12 +9,9 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("questions", "answers", "responses", "users", "landed_files", "loaded_inputs", "finished_days")
-
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
@@ -57,13 +54,3 @@ def scratch(spark) -> str:
     from tableflow.sources.workspace import run_dir
 
     return run_dir(spark, "tests")
-
-
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB connection with a view per table of ``tables_dir``."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name in TABLES:
-        path = os.path.join(tables_dir, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con

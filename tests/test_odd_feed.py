@@ -9,7 +9,7 @@ import datetime as dt
 import json
 
 import pytest
-from conftest import duck
+from helpers import duck
 from helpers import rows_of
 
 from tableflow.plans import calendar, users

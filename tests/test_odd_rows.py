@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import duck
+from helpers import duck
 from helpers import rows_of
 
 from tableflow.plans import qa

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import duck
+from helpers import duck
 from helpers import rows_of
 
 from tableflow.plans import calendar, landing, publish, qa, users

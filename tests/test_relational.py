@@ -35,12 +35,12 @@ def test_salted_join_splits_hot_keys_and_keeps_every_pair(spark):
         [(i, 1 if i % 4 else (i % 7) + 2) for i in range(200)] + [(5, 1), (5, 1), (300, None)], "kid bigint, ref bigint"
     )
     parents = spark.createDataFrame([(1, "a"), (1, "a2"), (2, "b"), (3, "c"), (99, "z")], "pid bigint, name string")
-    assert [r.ref for r in hot_keys(kids, "ref", 0.5).collect()] == [1]
+    assert [r.ref for r in hot_keys(kids, "ref", 30).collect()] == [1]
     for how in ["inner", "left", "left_semi", "left_anti"]:
         plain = kids.join(parents, F.col("ref") == F.col("pid"), how)
-        salted = salted_join(kids, parents, "ref", "pid", how, min_share=0.05, rows_per_task=7)
+        salted = salted_join(kids, parents, "ref", "pid", how, rows_per_task=7)
         assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str), how
-    plan = salted_join(kids, parents, "ref", "pid", "inner", min_share=0.05, rows_per_task=7)._jdf.queryExecution()
+    plan = salted_join(kids, parents, "ref", "pid", "inner", rows_per_task=7)._jdf.queryExecution()
     assert "Generate" in plan.executedPlan().toString()
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 
-from conftest import duck
+from helpers import duck
 from pyspark.sql import functions as F
 
 from tableflow.operators.incremental import missing_days

@@ -158,7 +158,7 @@ def test_replay_day_reruns_alone_from_previous_snapshot(spark, scratch):
         f"seq bigint, {ddl}, local_day date",
     )
     root = scratch + "/users"
-    publish_snapshot(stored, root, version=0)
+    publish_snapshot(stored.withColumn("seq", F.lit(None).cast("bigint")), root, version=0)
     replay_day(spark, daily, root, day1, 1)
     # Day 2 "fails" before publishing; rerunning it alone from snapshot 1 completes the replay.
     replay_day(spark, daily, root, day2, 2)
