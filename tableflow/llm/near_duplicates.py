@@ -2,8 +2,8 @@
 
 Every document is the set of its word shingles.  Many universal hash functions
 each give the set's minimum; documents whose minima agree in a whole band of
-functions are compared by one bit of every minimum, and the pairs that pass
-are confirmed on the full sets.  Documents with the same set are one node all
+functions are compared by one bit of every minimum and by a parity map of
+their sets, and the pairs that pass are confirmed on the full sets.  Documents with the same set are one node all
 along, so large groups of copies cost no more than one document.
 
 With 32 bands of four minima a pair of similarity 0.8 shares no band with a
@@ -12,21 +12,24 @@ chance of 5e-8.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableflow.llm.pairs import connected_components, group_pairs, small, stored
+from tableflow.llm.pairs import PARTNERS, connected_components, group_pairs, small, stored
 from tableflow.llm.words import Texts, mix, span_hashes, with_text_columns
 from tableflow.sources.tables import table_path
 
 BANDS = 32
 BAND_ROWS = 4
-# Least share of equal bits for a pair that is confirmed on the full sets: five
-# standard deviations below what a similarity of 0.8 gives.
-EQUAL_BITS = 0.9 - 5 * (0.9 * 0.1 / (BANDS * BAND_ROWS)) ** 0.5
+# Each bit of the parity map tells whether an odd number of shingles falls on it, so two maps
+# differ in no more bits than there are shingles in only one of the sets.
+PARITY_WORDS = 4
+COMPARED = ["n_shingles", "bits_a", "bits_b", *(f"parity_{i}" for i in range(PARITY_WORDS))]
 
 _RNG = np.random.default_rng(7)
 _FACTORS = _RNG.integers(1, 1 << 62, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -58,7 +61,7 @@ def shingles(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(docs: DataFrame, words: int, text: str, drop: tuple[str, ...]) -> DataFrame:
-    """Add the shingle count, a hash of the shingle set (``node``), band keys and signature bits of each text."""
+    """Add a hash of the shingle set (``node``), band keys and the columns ``COMPARED`` of each text."""
 
     def run(texts: Texts, rows: pa.RecordBatch) -> list:
         items, first = shingles(texts, words)
@@ -79,21 +82,38 @@ def signatures(docs: DataFrame, words: int, text: str, drop: tuple[str, ...]) ->
         bits = np.packbits((minima & np.uint64(1)).astype(np.uint8), axis=0).T.copy().view(np.int64)
         offsets = pa.array(np.arange(len(texts) + 1) * BANDS, pa.int32())
         keys = pa.ListArray.from_arrays(offsets, pa.array(bands.T.reshape(-1).view(np.int64)))
-        return [sizes, node, keys, bits[:, 0].copy(), bits[:, 1].copy()]
+        spot = mix(items + np.uint64(0x2545F4914F6CDD1D))
+        flips, lane = np.uint64(1) << (spot >> np.uint64(58)), spot % np.uint64(PARITY_WORDS)
+        parity = np.zeros((PARITY_WORDS, len(texts)), np.uint64)
+        if len(full):
+            for i in range(PARITY_WORDS):
+                parity[i, full] = np.bitwise_xor.reduceat(np.where(lane == i, flips, np.uint64(0)), starts)
+        return [node, keys, sizes, bits[:, 0].copy(), bits[:, 1].copy(), *parity.view(np.int64)]
+
+    return with_text_columns(docs, run, "node bigint, bands array<bigint>, " + ", ".join(f"{c} bigint" for c in COMPARED), text, drop)
+
+
+def _alike(percent: int) -> Callable[[dict[str, np.ndarray], np.ndarray, np.ndarray], np.ndarray]:
+    """A test whether signature bits, set sizes and parity maps allow the similarity."""
+    share, total = percent / 100, BANDS * BAND_ROWS
+    # Minima agree with a chance equal to the similarity, bits also by luck; five standard deviations are allowed.
+    equal = (1 + share) / 2
+    most = total * (1 - equal + 5 * (equal * (1 - equal) / total) ** 0.5)
 
-    return with_text_columns(docs, run, "n_shingles bigint, node bigint, bands array<bigint>, bits_a bigint, bits_b bigint", text, drop)
+    def test(rows: dict[str, np.ndarray], first: np.ndarray, later: np.ndarray) -> np.ndarray:
+        def different(names: list[str]) -> np.ndarray:
+            return sum(np.bitwise_count((rows[c][first] ^ rows[c][later]).view(np.uint64)).astype(np.int64) for c in names)
 
+        a, b = rows["n_shingles"][first], rows["n_shingles"][later]
+        good = (different(COMPARED[1:3]) <= most) & (100 * np.minimum(a, b) >= percent * np.maximum(a, b))
+        good &= different(COMPARED[3:]) * (100 + percent) <= (a + b) * (100 - percent)
+        return good & (rows["label"][first] != rows["label"][later])
 
-def _alike(rows: dict[str, np.ndarray], first: np.ndarray, later: np.ndarray) -> np.ndarray:
-    """Whether the signatures' bits and the set sizes allow the similarity."""
-    different = sum(np.bitwise_count((rows[c][first] ^ rows[c][later]).view(np.uint64)) for c in ("bits_a", "bits_b"))
-    good = different <= (1 - EQUAL_BITS) * BANDS * BAND_ROWS
-    return good & (rows["label"][first] != rows["label"][later])
+    return test
 
 
 def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, text: str, percent: int) -> DataFrame:
-    """The pairs of ``pairs`` (``node``, ``first_node``) whose shingle sets are similar enough."""
-    pairs = stored(pairs.distinct(), "pairs")
+    """The pairs of the stored table ``pairs`` (``node``, ``first_node``) whose shingle sets are similar enough."""
     wanted = pairs.select("node").union(pairs.select("first_node")).distinct()
     wanted = stored(nodes.select("node", "text_hash").join(wanted, "node", "left_semi"), "pairs")
     texts = docs.select(F.col(text).alias("text")).withColumn("text_hash", F.xxhash64("text"))
@@ -131,20 +151,26 @@ def near_duplicates(
     signed = stored(signed, "signatures")
     full = signed.filter("n_shingles > 0")
     nodes = full.groupBy("node").agg(
-        F.min("doc_id").alias("least"), *[F.min_by(c, "text_hash").alias(c) for c in ("bands", "bits_a", "bits_b")], F.min("text_hash").alias("text_hash")
+        F.min("doc_id").alias("least"), F.min("text_hash").alias("text_hash"), *[F.min_by(c, "text_hash").alias(c) for c in ("bands", *COMPARED)]
     )
     nodes = stored(nodes, "signatures")
-    bands = nodes.select("node", F.col("node").alias("label"), "bits_a", "bits_b", F.explode("bands").alias("band"))
-    links = stored(confirmed(_candidates(bands, 1), nodes, source, words, "text", percent), "links")
-    components = connected_components(links, "node", "first_node")
-    # Rows of a band that are still apart are compared with all others, not only with the first alike.
-    labels = stored(components, "links")
-    bands = bands.join(labels, "node", "left").withColumn("label", F.coalesce("component", "label")).drop("component")
-    mixed = bands.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low <> high")
-    more = stored(_candidates(bands.join(mixed, "band", "left_semi"), None), "links")
-    more = more.join(links, ["node", "first_node"], "left_anti")
-    links = stored(links.union(confirmed(more, nodes, source, words, "text", percent)), "links")
-    components = connected_components(links, "node", "first_node")
+    bands = nodes.select("node", F.col("node").alias("label"), *COMPARED, F.explode("bands").alias("band"))
+    links = tried = None
+    for keep in PARTNERS:
+        pairs = _candidates(bands, keep, percent)
+        if tried is not None:
+            pairs = pairs.join(tried, ["node", "first_node"], "left_anti")
+        pairs = stored(pairs, "pairs")
+        found = confirmed(pairs, nodes, source, words, "text", percent)
+        links = stored(found if links is None else links.union(found), "links")
+        components = stored(connected_components(links, "node", "first_node"), "links")
+        tried = pairs if tried is None else tried.union(pairs)
+        if keep is not None:
+            # Only rows of a band that are still apart are compared again, with more partners each time.
+            bands = nodes.select("node", *COMPARED, F.explode("bands").alias("band")).join(components, "node", "left")
+            bands = bands.withColumn("label", F.coalesce("component", "node")).drop("component")
+            mixed = bands.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low <> high")
+            bands = bands.join(mixed, "band", "left_semi")
     named = nodes.select("node", "least").join(components, "node")
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
     found = stored(named.join(least, "component").select("node", "component_id"), "links")
@@ -156,8 +182,8 @@ def near_duplicates(
     return result.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
 
 
-def _candidates(bands: DataFrame, keep: int | None) -> DataFrame:
-    found = group_pairs(bands.select("band", "node", "label", "bits_a", "bits_b"), "band", ["node"], _alike, keep)
+def _candidates(bands: DataFrame, keep: int | None, percent: int) -> DataFrame:
+    found = group_pairs(bands.select("band", "node", "label", *COMPARED), "band", ["node"], _alike(percent), keep)
     return found.distinct()
 
 

@@ -18,6 +18,8 @@ from tableflow.sources.workspace import run_dir
 
 # Up to so many rows a lookup table is sent to all executors; a larger one is joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
+# Partners that a row of a group is compared with in each pass: rows that found none go on to the next, the last has no limit.
+PARTNERS = (1, 16, None)
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
