@@ -20,6 +20,7 @@ from tableflow.sources.landing import (
     stage_parsed,
     unpack_landed,
 )
+from tableflow.sources.snapshots import path_exists
 from tableflow.sources.tables import read_table
 from tableflow.sources.workspace import run_dir
 
@@ -87,6 +88,14 @@ def skip_loaded_files(spark: SparkSession, tables_dir: str, overwrite: bool = Fa
     return skip_loaded(landed, loaded, ["path"], overwrite=overwrite)
 
 
+def _append_once(rows: DataFrame, table: str) -> None:
+    """Append rows of files that ``table`` has no rows of; an append is whole or not there at all."""
+    if path_exists(rows.sparkSession, table):
+        held = rows.sparkSession.read.schema("path string").parquet(table)
+        rows = rows.join(held, "path", "left_anti")
+    rows.write.mode("append").parquet(table)
+
+
 def load_new_files(
     spark: SparkSession,
     landed: DataFrame,
@@ -102,14 +111,15 @@ def load_new_files(
     sources to the quarantine and one log row per loaded file to the load
     log.  Returns one row per (file, kind) of accepted sources with the
     number of records.  Files already logged are never read again, so a
-    rerun right after loads nothing.
+    rerun right after loads nothing.  The log is written last: a rerun after a
+    break reads the files again and adds only what the tables still lack.
     """
     log = spark.read.schema(LOAD_LOG_SCHEMA).parquet(load_log)
     new = skip_loaded(landed.select("path", "content"), log, ["path"])
     parsed = stage_parsed(unpack_landed(new), staging)
-    question_records(parsed).drop("member").write.mode("append").parquet(questions_table)
-    answer_records(parsed).drop("member").write.mode("append").parquet(answers_table)
-    rejected_sources(parsed).write.mode("append").parquet(quarantine)
+    _append_once(question_records(parsed).drop("member"), questions_table)
+    _append_once(answer_records(parsed).drop("member"), answers_table)
+    _append_once(rejected_sources(parsed), quarantine)
     summary = source_summary(parsed)
     loaded = (
         summary.filter(F.col("kind").isin("questions", "answers"))

@@ -93,19 +93,24 @@ def qa_job(spark: SparkSession, landed: DataFrame, workdir: str) -> DataFrame:
 
     Unpacks archives and CSVs (zip detected by content), rejects and lists
     sources whose header is neither accepted one, replaces the questions
-    and answers tables with the loaded rows, normalises both, counts answers
-    per question, exports the counts as headered CSV parts and re-imports
-    them into the outputs table, replacing it.
+    and answers tables with the loaded rows, owner ids and dates normalised,
+    counts answers per question, exports the counts as headered CSV parts and
+    re-imports them into the outputs table, replacing it.  Without any
+    questions or any answers source it raises ``ValueError`` and leaves the
+    tables as they are.
     """
     parsed = stage_parsed(unpack_landed(landed), f"{workdir}/parsed")
     summary = source_summary(parsed)
     summary.filter(F.col("kind").isin("bad_header", "unreadable")).select(
         "path", "member", F.lit("bad header").alias("reason")
     ).write.mode("overwrite").parquet(f"{workdir}/rejected")
-    questions = table_replace(question_records(parsed).drop("path", "member"), f"{workdir}/questions")
-    answers = table_replace(answer_records(parsed).drop("path", "member"), f"{workdir}/answers")
-    counts = count_answers_per_question(normalise_questions(questions), normalise_answers(answers))
-    export_counts(counts, f"{workdir}/export")
+    found = {r["kind"] for r in summary.filter(F.col("kind").isin("questions", "answers")).select("kind").distinct().collect()}
+    missing = {"questions", "answers"} - found
+    if missing:
+        raise ValueError(f"no landed source of: {', '.join(sorted(missing))}")
+    questions = table_replace(normalise_questions(question_records(parsed).drop("path", "member")), f"{workdir}/questions")
+    answers = table_replace(normalise_answers(answer_records(parsed).drop("path", "member")), f"{workdir}/answers")
+    export_counts(count_answers_per_question(questions, answers), f"{workdir}/export")
     return publish_outputs(spark, f"{workdir}/export", f"{workdir}/outputs")
 
 

@@ -23,7 +23,7 @@ from tableflow.functions.calendar import local_day
 from tableflow.functions.responses import USER_COLUMNS, body_status, decode_bodies
 from tableflow.operators.approx import approx_distinct
 from tableflow.operators.incremental import missing_days
-from tableflow.operators.keyed import latest_per_key, upsert, upsert_versioned
+from tableflow.operators.keyed import latest_per_key, merge_latest, upsert, upsert_versioned
 from tableflow.sources.files import headerless_csv_stage, json_stage
 from tableflow.sources.snapshots import path_exists, publish_snapshot, read_snapshot, snapshot_versions
 from tableflow.sources.tables import USERS_SCHEMA, read_table
@@ -153,8 +153,9 @@ def run_user_ingest(
     1. ensure the users table exists (rows already stored survive) and load
        ``stored`` into it;
     2. decode, validate and quarantine rejected fetches with seq and reason;
-    3. stage the flat valid users (JSON Lines by field name, or headerless
-       CSV by position) and read them back;
+    3. stage the flat valid users and read them back: as JSON Lines by field
+       name, or as headerless CSV of the six user columns by position, which
+       has no ``seq`` and so holds only the latest fetch of each e-mail;
     4. upsert by e-mail, latest seq wins, and publish a complete snapshot.
     """
     users_root = f"{workdir}/users"
@@ -170,12 +171,14 @@ def run_user_ingest(
         quarantine(d.filter(~F.col("valid")), f"{workdir}/quarantine")
         flat = d.filter(F.col("valid")).select("seq", *USER_COLUMNS)
         if staging == "csv":
-            staged = headerless_csv_stage(flat, f"{workdir}/staging", STAGED_SCHEMA)
+            latest = latest_per_key(flat, [KEY], "seq").select(*USER_COLUMNS)
+            staged = headerless_csv_stage(latest, f"{workdir}/staging", USERS_SCHEMA)
+            updated = merge_latest(current.select(*USER_COLUMNS), staged, [KEY])
         else:
-            staged = json_stage(flat, f"{workdir}/staging", STAGED_SCHEMA)
+            updated = apply_users(current, json_stage(flat, f"{workdir}/staging", STAGED_SCHEMA))
     finally:
         d.unpersist()
-    version = publish_snapshot(apply_users(current, staged), users_root)
+    version = publish_snapshot(updated, users_root)
     return read_snapshot(spark, users_root, version=version)
 
 

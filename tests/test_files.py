@@ -29,6 +29,8 @@ AWKWARD = [
     (12, "NA"),
     (13, "\\"),
     (14, "crlf\r\nline"),
+    (15, "\\N"),
+    (16, "\\\\N"),
 ]
 
 
@@ -77,9 +79,8 @@ def test_snapshot_replace_and_ensure(spark, scratch):
     assert empty.count() == 0 and empty.columns == ["id", "s"]
 
 
-# Text drawn from the characters CSV and JSON writers must protect; a value
-# that is exactly the null marker is the one documented exception.
-_TEXT = st.text(alphabet=st.sampled_from(list(' a,"\'\\\n\r\téŨ✓;|')), max_size=12).filter(lambda v: v != "\\N")
+# Text drawn from the characters CSV and JSON writers must protect, those of the null marker among them.
+_TEXT = st.text(alphabet=st.sampled_from(list(' a,"\'\\\n\r\téŨ✓;|N')), max_size=12)
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])

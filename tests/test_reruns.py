@@ -9,9 +9,11 @@ import os
 import time
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tableflow.functions.responses import decode_bodies
+from tableflow.plans import landing, publish
 from tableflow.plans.calendar import backfill
 from tableflow.plans.users import replay_day, run_user_ingest
 from tableflow.sources.landing import ANSWERS_HEADER, source_summary, unpack_landed
@@ -98,3 +100,30 @@ def test_a_replayed_day_keeps_newer_fetches(spark, scratch):
     for version in (1, 2):
         replay_day(spark, daily, f"{scratch}/users", dt.date(2024, 1, version), version)
     assert [r.country for r in read_snapshot(spark, f"{scratch}/users", version=2).collect()] == ["Peru"]
+
+
+def test_load_broken_off_before_its_log_adds_no_row_twice(spark, scratch):
+    # Made-up file; the log of the first load is left unread, as if it had never been written.
+    content = b"Id,OwnerUserId,CreationDate,ClosedDate,Score,Title,Body\n1,2,2020-01-01,NA,3,t,b\n"
+    landed = spark.createDataFrame([("a.csv", bytearray(content))], "path string, content binary")
+    tables = [f"{scratch}/{name}" for name in ("questions", "answers", "quarantine")]
+    for run in range(2):
+        log = f"{scratch}/log-{run}"
+        spark.createDataFrame([], landing.LOAD_LOG_SCHEMA).write.parquet(log)
+        loaded = landing.load_new_files(spark, landed, log, *tables, f"{scratch}/parsed-{run}").collect()
+        assert [(r.path, r.records) for r in loaded] == [("a.csv", 1)]
+    assert spark.read.parquet(tables[0]).count() == 1
+
+
+def test_qa_job_stores_normalised_tables_and_needs_both_inputs(spark, scratch):
+    # Made-up exports.
+    questions = b"Id,OwnerUserId,CreationDate,ClosedDate,Score,Title,Body\n1, 7 ,2020-01-01T10:00:00Z,NA,3,t,b\n"
+    answers = b"Id,OwnerUserId,CreationDate,ParentId,Score,Body\n5,8,2020-01-02,1,3,b\n"
+    files = [("q.csv", bytearray(questions)), ("a.csv", bytearray(answers))]
+    landed = spark.createDataFrame(files, "path string, content binary")
+    assert [tuple(r) for r in publish.qa_job(spark, landed, f"{scratch}/etl").collect()] == [(1, 1)]
+    stored = read_snapshot(spark, f"{scratch}/etl/questions").first()
+    assert (stored.OwnerUserId, str(stored.CreationDate), stored.ClosedDate) == (7, "2020-01-01", None)
+    with pytest.raises(ValueError, match="answers"):
+        publish.qa_job(spark, landed.filter("path = 'q.csv'"), f"{scratch}/etl")
+    assert read_snapshot(spark, f"{scratch}/etl/questions").count() == 1
