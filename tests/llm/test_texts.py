@@ -90,11 +90,13 @@ def test_repeated_lines_equal_brute_force(spark):
     rng = random.Random(4)
     lines = [sentence(rng, 20) for _ in range(15)]
     values = [None, ""] + ["\n".join(" ".join(w if rng.random() > 0.05 else "new" for w in rng.choice(lines).split()) for _ in range(4)) for _ in range(20)]
+    # Made-up lines of few words, one without blanks, and blank ones.
+    values += ["a b c d\n\nALL rights reserved.\n \nsame same same", "a b c d e\nall rights reserved.\na b c\nsame", "全部一行没有空格\n\na b c\nb c a e d", "same a\n全部一行没有空格\nd c b a"]
     seen, want = [], {}
     for i, text in enumerate(values):
         for n, line in enumerate((text or "").split("\n")):
-            words = set(line.split())
-            if len(words) < line_dedup.LEAST_WORDS:
+            words = set(line.lower().split())
+            if not words:
                 continue
             if any(100 * len(words & s) >= 80 * len(words | s) for s in seen):
                 want.setdefault(i, []).append(n)
