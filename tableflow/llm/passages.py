@@ -6,6 +6,10 @@ smallest hash, which equal strings share.  Neighbouring strings mostly have the
 same minimizer and travel together as one short segment.  Only minimizers that
 occur in several documents matter; a fixed-size bit map of them keeps all other
 segments from being shuffled.  Strings are then compared by 64-bit hashes.
+
+A passage that very many documents share makes a group too large for one task.
+The strings of such crowded minimizers become rows of their own: their smallest
+document is found by an aggregation and joined back to them.
 """
 
 from __future__ import annotations
@@ -15,17 +19,20 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableflow.llm.pairs import stored
 from tableflow.llm.words import Texts, eight_bytes, mix, ragged, runs, with_text_columns
+from tableflow.operators.relational import salted_join
 from tableflow.sources.tables import table_path
 
 LENGTH = 50
 GRAM = 16
 # Bits of the map of shared minimizers; more of them only let more segments pass.
 MAP_BITS = 1 << 26
+# So many strings with the same minimizer are compared in one task at most; each takes about 100 bytes there.
+GROUP_STRINGS = 1 << 18
 _CHUNK = 1 << 20
 
 
@@ -63,25 +70,27 @@ def _slot(keys: np.ndarray) -> np.ndarray:
 def _packed(rows: pd.DataFrame) -> pd.DataFrame:
     bits = np.zeros(_CHUNK, np.uint8)
     bits[rows["place"]] = 1
-    return pd.DataFrame({"chunk": rows["chunk"][:1], "bits": [np.packbits(bits).tobytes()]})
+    crowded = rows["place"][rows["crowded"]].tolist()
+    return pd.DataFrame({"chunk": rows["chunk"][:1], "bits": [np.packbits(bits).tobytes()], "crowded": [crowded]})
 
 
-def shared_minimizers(docs: DataFrame) -> np.ndarray:
-    """Bit map of the minimizers that occur in documents with different ids."""
+def shared_minimizers(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Bit map of the minimizers that occur in documents with different ids, and the crowded places in it."""
 
     def run(texts: Texts, rows: pa.RecordBatch) -> list:
-        keys, first, _ = segments(texts)
-        slots = _slot(keys)
+        keys, first, last = segments(texts)
         cuts = pa.array(np.searchsorted(first, texts.offsets), pa.int32())
-        return [pa.ListArray.from_arrays(cuts, pa.array(slots, pa.int64()))]
-
-    found = with_text_columns(docs.select("doc_id", "text"), run, "slots array<bigint>", drop=("text",))
-    found = found.select("doc_id", F.explode("slots").alias("slot")).groupBy("slot").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-    found = found.filter("a <> b").select((F.col("slot") / _CHUNK).cast("int").alias("chunk"), (F.col("slot") % _CHUNK).alias("place"))
-    bits = np.zeros(MAP_BITS // 8, np.uint8)
-    for row in found.groupBy("chunk").applyInPandas(_packed, "chunk int, bits binary").collect():
+        return [pa.ListArray.from_arrays(cuts, pa.StructArray.from_arrays([pa.array(_slot(keys)), pa.array(last - first + 1)], ["slot", "n"]))]
+
+    found = with_text_columns(docs.select("doc_id", "text"), run, "slots array<struct<slot: bigint, n: bigint>>", drop=("text",))
+    found = found.select("doc_id", F.inline("slots")).groupBy("slot")
+    found = found.agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), (F.sum("n") > GROUP_STRINGS).alias("crowded")).filter("a <> b")
+    found = found.select((F.col("slot") / _CHUNK).cast("int").alias("chunk"), (F.col("slot") % _CHUNK).alias("place"), "crowded")
+    bits, crowded = np.zeros(MAP_BITS // 8, np.uint8), [np.zeros(0, np.int64)]
+    for row in found.groupBy("chunk").applyInPandas(_packed, "chunk int, bits binary, crowded array<bigint>").collect():
         bits[row["chunk"] * _CHUNK // 8 : (row["chunk"] + 1) * _CHUNK // 8] = np.frombuffer(row["bits"], np.uint8)
-    return bits
+        crowded.append(np.array(row["crowded"], np.int64) + row["chunk"] * _CHUNK)
+    return bits, np.concatenate(crowded)
 
 
 def _string_hashes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -125,6 +134,52 @@ def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield compare(pa.Table.from_batches(held))
 
 
+def grouped_pieces(docs: DataFrame, shared: np.ndarray, crowded: np.ndarray) -> DataFrame:
+    """The segments whose minimizers are shared but not crowded, with their bytes."""
+    known = docs.sparkSession.sparkContext.broadcast((shared, crowded))
+
+    def cut(texts: Texts, rows: pa.RecordBatch) -> list:
+        bits, left_out = known.value
+        keys, begin, last = segments(texts)
+        slots = _slot(keys)
+        some = np.flatnonzero(((bits[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8)) & 1).astype(bool) & ~np.isin(slots, left_out))
+        keys, begin, last = keys[some], begin[some], last[some]
+        owner = np.searchsorted(texts.offsets, begin, side="right") - 1
+        sizes = last - begin + LENGTH
+        bounds = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+        pieces = pa.Array.from_buffers(pa.binary(), len(sizes), [None, bounds.buffers()[1], pa.py_buffer(texts.data[ragged(begin, sizes)].tobytes())])
+        fields = [pa.array(keys.view(np.int64)), pa.array(begin - texts.offsets[owner]), pieces]
+        cuts = pa.array(np.searchsorted(begin, texts.offsets), pa.int32())
+        return [pa.ListArray.from_arrays(cuts, pa.StructArray.from_arrays(fields, ["minimizer", "start", "piece"]))]
+
+    pieces = with_text_columns(docs, cut, "found array<struct<minimizer: bigint, start: bigint, piece: binary>>", drop=("text",))
+    return pieces.select("doc_id", "text_hash", F.inline("found")).select("minimizer", "doc_id", "text_hash", "start", "piece")
+
+
+def crowded_spans(docs: DataFrame, crowded: np.ndarray) -> DataFrame:
+    """``text_hash``, ``begin`` and ``end`` of the repeated runs of strings with crowded minimizers."""
+    known = docs.sparkSession.sparkContext.broadcast(crowded)
+
+    def cut(texts: Texts, rows: pa.RecordBatch) -> list:
+        keys, begin, last = segments(texts)
+        some = np.flatnonzero(np.isin(_slot(keys), known.value))
+        at = ragged(begin[some], last[some] - begin[some] + 1)
+        owner = np.searchsorted(texts.offsets, at, side="right") - 1
+        fields = [pa.array(at - texts.offsets[owner]), pa.array(_string_hashes(texts.data, at).view(np.int64))]
+        cuts = pa.array(np.searchsorted(at, texts.offsets), pa.int32())
+        return [pa.ListArray.from_arrays(cuts, pa.StructArray.from_arrays(fields, ["at", "string"]))]
+
+    strings = with_text_columns(docs, cut, "found array<struct<at: bigint, string: bigint>>", drop=("text",))
+    strings = stored(strings.select("doc_id", "text_hash", F.inline("found")), "passages")
+    least = strings.groupBy(F.col("string").alias("same")).agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+    least = stored(least.filter("least <> most").select("same", "least"), "passages")
+    again = salted_join(strings, least, "string", "same").filter("doc_id > least")
+    # Neighbouring strings have the same distance from their rank.
+    rank = F.row_number().over(Window.partitionBy("text_hash").orderBy("at"))
+    again = again.select("text_hash", "at", (F.col("at") - rank).alias("run"))
+    return again.groupBy("text_hash", "run").agg(F.min("at").alias("begin"), (F.max("at") + LENGTH).alias("end")).drop("run")
+
+
 def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the remaining bytes) of every row.
 
@@ -139,25 +194,11 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     firsts = stored(first, "passages")
     single = source.join(firsts, "text_hash").filter("doc_id = first_id").dropDuplicates(["text_hash"]).select("doc_id", "text", "text_hash")
     single = stored(single, "passages")
-    shared = docs.sparkSession.sparkContext.broadcast(shared_minimizers(single))
-
-    def cut(texts: Texts, rows: pa.RecordBatch) -> list:
-        keys, begin, last = segments(texts)
-        slots = _slot(keys)
-        some = np.flatnonzero((shared.value[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8)) & 1)
-        keys, begin, last = keys[some], begin[some], last[some]
-        owner = np.searchsorted(texts.offsets, begin, side="right") - 1
-        sizes = last - begin + LENGTH
-        bounds = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
-        pieces = pa.Array.from_buffers(pa.binary(), len(sizes), [None, bounds.buffers()[1], pa.py_buffer(texts.data[ragged(begin, sizes)].tobytes())])
-        fields = [pa.array(keys.view(np.int64)), pa.array(begin - texts.offsets[owner]), pieces]
-        cuts = pa.array(np.searchsorted(begin, texts.offsets), pa.int32())
-        return [pa.ListArray.from_arrays(cuts, pa.StructArray.from_arrays(fields, ["minimizer", "start", "piece"]))]
-
-    pieces = with_text_columns(single, cut, "found array<struct<minimizer: bigint, start: bigint, piece: binary>>", drop=("text",))
-    pieces = pieces.select("doc_id", "text_hash", F.inline("found")).select("minimizer", "doc_id", "text_hash", "start", "piece")
-    pieces = pieces.repartition(F.xxhash64("minimizer")).sortWithinPartitions("minimizer")
-    spans = pieces.mapInArrow(_covered, "doc_id bigint, text_hash bigint, begin bigint, end bigint")
+    shared, crowded = shared_minimizers(single)
+    pieces = grouped_pieces(single, shared, crowded).repartition(F.xxhash64("minimizer")).sortWithinPartitions("minimizer")
+    spans = pieces.mapInArrow(_covered, "doc_id bigint, text_hash bigint, begin bigint, end bigint").select("text_hash", "begin", "end")
+    if len(crowded):
+        spans = spans.union(crowded_spans(single, crowded))
     spans = stored(spans.groupBy("text_hash").agg(F.collect_list(F.struct("begin", "end")).alias("spans")), "passages")
     ready = source.join(firsts, "text_hash").join(spans, "text_hash", "left").withColumn("copy", F.col("doc_id") > F.col("first_id"))
 
