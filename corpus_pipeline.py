@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableflow.llm import byte_bpe, contamination, languages, line_dedup, near_duplicates
-from tableflow.llm.pairs import stored
+from tableflow.llm.pairs import small, stored
 from tableflow.sources.tables import table_path
 
 
@@ -33,10 +33,21 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest id."""
-    found = near_duplicates.near_duplicates(docs)
-    dropped = found.filter(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate group, one with the smallest id; rows without an id come last.
+
+    Rows are told apart by id and text, as ids can be missing or repeated.
+    """
+    found = near_duplicates.near_duplicates(docs).filter("component IS NOT NULL")
+    keys = stored(found.groupBy("component", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("n")), "corpus-keys")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    groups = keys.groupBy("component").agg(F.min(order).alias("first"), F.sum("n").alias("rows")).filter("rows > 1")
+    several = keys.join(small(stored(groups, "corpus-keys")), "component").withColumn("stays", order.eqNullSafe(F.col("first")))
+    several = several.filter("NOT stays OR n > 1").select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), "stays")
+    several = small(stored(several, "corpus-keys"))
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_hash"))
+    # Of equal rows that stay, one is enough.
+    repeated = docs.join(several.filter("stays"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(several, same, "left_anti").union(repeated).select(docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

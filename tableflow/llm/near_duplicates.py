@@ -145,6 +145,8 @@ def near_duplicates(
     links lead to and ``kept`` marks the document with that id.  A text
     without words is linked with nothing.  Rows without an id take part; a
     group of only such rows has no component id and all of them are kept.
+    ``text_hash`` and ``component`` tell rows and groups apart where ids do
+    not; a text without words has no component.
     """
     source = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     signed = signatures(source.withColumn("text_hash", F.xxhash64("text")), words, "text", ("text",))
@@ -173,13 +175,14 @@ def near_duplicates(
             bands = bands.join(mixed, "band", "left_semi")
     named = nodes.select("node", "least").join(components, "node")
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    found = stored(named.join(least, "component").select("node", "component_id"), "links")
-    alone = nodes.select("node", "least").join(found, "node", "left_anti")
+    found = stored(named.join(least, "component").select("node", "component_id", "component"), "links")
+    alone = nodes.select("node", "least", F.col("node").alias("component")).join(found, "node", "left_anti")
     found = stored(found.union(alone), "links")
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    result = signed.select("doc_id", "n_shingles", "node").join(found, "node", "left").withColumn("component_id", component)
+    least_id = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    result = signed.select("doc_id", "text_hash", "n_shingles", "node").join(found, "node", "left").withColumn("component_id", least_id)
+    component = F.when(F.col("n_shingles") > 0, F.col("component")).alias("component")
     kept = F.col("component_id").isNull() | F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))
-    return result.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
+    return result.select("doc_id", "n_shingles", "component_id", kept.alias("kept"), "text_hash", component)
 
 
 def _candidates(bands: DataFrame, keep: int | None, percent: int) -> DataFrame:
@@ -189,4 +192,5 @@ def _candidates(bands: DataFrame, keep: int | None, percent: int) -> DataFrame:
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents on shingles of four words."""
-    return near_duplicates(spark.read.parquet(table_path(tables_dir, "documents")), words=4)
+    found = near_duplicates(spark.read.parquet(table_path(tables_dir, "documents")), words=4)
+    return found.drop("text_hash", "component")
