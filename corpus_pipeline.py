@@ -57,9 +57,9 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document, and the text decoded from them as ``decoded``."""
     tokens = byte_bpe.read_ranks(os.environ["TOKENIZER_DIR"])
-    found = byte_bpe.encode_texts(docs, tokens, drop=("text",))
+    found = byte_bpe.encode_texts(docs, tokens, decode=True, drop=("text",)).withColumn("decoded", F.col("decoded").cast("string"))
     return found.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("bigint"))
 
 

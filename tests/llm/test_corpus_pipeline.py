@@ -15,3 +15,10 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     kept = [tuple(r) for r in corpus_pipeline.without_near_duplicates(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([(1, a), (2, b), (None, c), (3, d), (4, ""), (4, "")], key=str)
+
+
+def test_token_ids_come_with_the_text_decoded_from_them(spark):
+    rows = [(1, "Two words, and 全部 é\n"), (2, ""), (3, "  x")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = corpus_pipeline.encoded(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.decoded) for r in found) == rows and all(r.n_tokens or not r.decoded for r in found)
