@@ -7,7 +7,7 @@ minimiser, so they travel together as one packed string to the bucket of that
 pair.  There the windows are sorted, and each one that also starts in a
 document with a smaller id is removed.
 
-The order of the pairs puts the longest first, as long pairs are rare in any
+The order of the pairs puts long ones first, as these are rare in any
 language; so frequent words do not fill a bucket.  Windows that repeat within
 the same few megabytes of documents are settled on the spot and only their
 first document sends them on, so a passage that very many documents share
@@ -36,6 +36,8 @@ BUCKET_BYTES = 8 << 20
 ROW_BYTES = 8 << 10
 # A window's words travel with those of its neighbours, so the text grows about so much.
 OVERLAP = 3
+# Pairs of words with so many bytes are long.
+LONG_PAIR = 12
 NO_ID = -(1 << 63)
 
 _FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB)]
@@ -73,8 +75,8 @@ class Windows:
         n = len(lengths)
         result = np.zeros(n, np.uint64)
         if n >= WINDOW:
-            long = (63 - np.minimum(lengths[:-1] + lengths[1:], 63)).astype(np.uint64)
-            least = (long << np.uint64(58)) | (mix(self.hashes[:-1] * _FACTORS[0] + self.hashes[1:]) >> np.uint64(6))
+            short = np.maximum(LONG_PAIR - lengths[:-1] - lengths[1:], 0).astype(np.uint64)
+            least = (short << np.uint64(58)) | (mix(self.hashes[:-1] * _FACTORS[0] + self.hashes[1:]) >> np.uint64(6))
             width, span = WINDOW - 1, 1
             while span * 2 <= width:
                 least = np.minimum(least[:-span], least[span:])
@@ -112,13 +114,13 @@ def _copied(data: np.ndarray, begin: np.ndarray, lengths: np.ndarray) -> np.ndar
     return result
 
 
-PACKED = "bucket bigint, packed binary, runs binary"
+PACKED = "bucket bigint, packed binary, size int, runs binary"
 
 
 def packed_windows(docs: DataFrame, buckets: int) -> DataFrame:
     """Packed strings of consecutive windows, by the bucket of their minimiser.
 
-    ``runs`` holds three numbers for each line of ``packed``: the document,
+    ``packed`` is compressed and has ``size`` bytes before.  ``runs`` holds three numbers for each line of ``packed``: the document,
     the hash of its text and its number of words before the line.  Rows
     without ``packed`` hold word ranges that are repeated already, as four
     numbers each: document, text hash, begin and end.
@@ -131,11 +133,11 @@ def packed_windows(docs: DataFrame, buckets: int) -> DataFrame:
         gone = np.zeros(len(owner) + 1, bool)
         gone[windows] = repeated(found.keys[windows], found.checks[windows], ids[owner[windows]])
         place = np.arange(len(owner)) - found.first[:-1][owner]
-        columns: list[tuple[int, bytes | None, bytes]] = []
+        columns: list[tuple[int, bytes | None, int, bytes]] = []
         begin, end = runs(gone[:-1], found.first)
         if len(begin):
             spans = np.stack([ids[owner[begin]], hashes[owner[begin]], place[begin], place[end - 1] + WINDOW], axis=1)
-            columns.append((int(mix(hashes[:1].view(np.uint64))[0] % np.uint64(buckets)), None, spans.astype(np.int64).tobytes()))
+            columns.append((int(mix(hashes[:1].view(np.uint64))[0] % np.uint64(buckets)), None, 0, spans.astype(np.int64).tobytes()))
         # Runs of windows with one minimiser; the last run of a text ends with its last whole window.
         least, sent = found.minimisers(), found.whole & ~gone[:-1]
         new = sent.copy()
@@ -161,9 +163,10 @@ def packed_windows(docs: DataFrame, buckets: int) -> DataFrame:
             part[0], part[1:] = True, (bucket[1:] != bucket[:-1]) | (ends[1:] // ROW_BYTES != ends[:-1] // ROW_BYTES)
             cuts = np.append(np.flatnonzero(part), len(first)).tolist()
             for a, b in zip(cuts[:-1], cuts[1:]):
-                columns.append((int(bucket[a]), lines[ends[a] - sizes[a] : ends[b - 1]].tobytes(), keys[a:b].tobytes()))
-        names = ["bucket", "packed", "runs"]
-        types = [pa.int64(), pa.binary(), pa.binary()]
+                text = lines[ends[a] - sizes[a] : ends[b - 1]]
+                columns.append((int(bucket[a]), pa.compress(text, "zstd", asbytes=True), len(text), keys[a:b].tobytes()))
+        names = ["bucket", "packed", "size", "runs"]
+        types = [pa.int64(), pa.binary(), pa.int32(), pa.binary()]
         yield pa.RecordBatch.from_arrays([pa.array([c[i] for c in columns], t) for i, t in enumerate(types)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,7 +215,7 @@ def repeated_ranges(packed: DataFrame) -> DataFrame:
             return _spans([where[first, 0], where[first, 1], where[first, 2], where[last, 2] + WINDOW])
 
         for batch in batches:
-            for bucket, packed, lines in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            for bucket, packed, length, lines in zip(*(batch.column(i).to_pylist() for i in range(4))):
                 if packed is None:
                     yield _spans(list(np.frombuffer(lines, np.int64).reshape(-1, 4).T.copy()))
                     continue
@@ -221,8 +224,8 @@ def repeated_ranges(packed: DataFrame) -> DataFrame:
                         yield settle()
                     if bucket != current:
                         held, current = empty, bucket
-                waiting.append((packed, lines))
-                size += len(packed)
+                waiting.append((pa.decompress(packed, length, "zstd", asbytes=True), lines))
+                size += length
         if waiting:
             yield settle()
 
@@ -230,6 +233,29 @@ def repeated_ranges(packed: DataFrame) -> DataFrame:
     return packed.repartition(F.xxhash64("bucket")).sortWithinPartitions("bucket").mapInArrow(compare, SPANS)
 
 
+def merged_ranges(ranges: DataFrame) -> DataFrame:
+    """``ranges`` with one array ``spans`` for each text, in which overlapping and adjoining ranges are one."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(2)
+            owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()) << 40
+            begin, end = (lists.flatten().field(i).to_numpy() + owner for i in range(2))
+            order = np.argsort(begin)
+            begin, reach = begin[order], np.maximum.accumulate(end[order])
+            new = np.ones(len(begin), bool)
+            new[1:] = begin[1:] > reach[:-1]
+            first = np.flatnonzero(new)
+            begin, end = begin[first], np.append(reach[first[1:] - 1], reach[-1:])
+            cuts = pa.array(np.searchsorted(begin, np.arange(len(lists) + 1) << 40), pa.int32())
+            inside = [pa.array(x & ((1 << 40) - 1)) for x in (begin, end)]
+            spans = pa.ListArray.from_arrays(cuts, pa.StructArray.from_arrays(inside, ["begin", "end"]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), spans], ["doc_id", "text_hash", "spans"])
+
+    lists = ranges.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    return lists.mapInArrow(merge, "doc_id bigint, text_hash bigint, spans array<struct<begin: bigint, end: bigint>>")
+
+
 def remove_repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and ``kept`` (the remaining words, joined by blanks) of every row.
 
@@ -244,8 +270,7 @@ def remove_repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str =
     source = docs.select(key.alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     total = source.agg(F.coalesce(F.sum(F.octet_length("text").cast("bigint")), F.lit(0))).first()[0]
     packed = packed_windows(source, 1 + OVERLAP * total // BUCKET_BYTES)
-    found = repeated_ranges(packed)
-    spans = stored(found.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("begin", "end")).alias("spans")), "windows")
+    spans = stored(merged_ranges(repeated_ranges(packed)), "windows")
     known = spans.agg(F.coalesce(F.sum(F.size("spans")), F.lit(0))).first()[0]
     joined = source.join(F.broadcast(spans) if known <= BROADCAST_ROWS else spans, ["doc_id", "text_hash"], "left")
 
