@@ -75,7 +75,7 @@ def whole_number(col: Column | str, data_type: str = "bigint") -> Column:
     Anything else (``'NA'``, an empty field, ``'1.5'``) is null.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast(data_type)).cast(data_type)
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast(data_type)).cast(data_type)
 
 
 def is_na(col: Column | str) -> Column:

@@ -22,6 +22,7 @@ from tableflow.sources.landing import (
 )
 from tableflow.sources.snapshots import path_exists
 from tableflow.sources.tables import read_table
+from tableflow.sources.untyped import SORTS, import_untyped
 from tableflow.sources.workspace import run_dir
 
 LOAD_LOG_SCHEMA = "path string, loaded_at timestamp, rows_loaded bigint"
@@ -81,6 +82,12 @@ def zip_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return answer_records(parsed)
 
 
+def csv_import_untyped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load arrived CSV files of any layout; tells for each column of each source what it holds and the type found."""
+    report = import_untyped(read_table(spark, tables_dir, "arrived_files"), run_dir(spark, "csv_import_untyped"))
+    return report.select("path", "member", "position", "column_name", *SORTS, "column_type")
+
+
 def skip_loaded_files(spark: SparkSession, tables_dir: str, overwrite: bool = False) -> DataFrame:
     """Landed files whose path is not in the load log (all with ``overwrite``)."""
     landed = read_table(spark, tables_dir, "landed_files").select("path", "modified_at", "size_bytes")

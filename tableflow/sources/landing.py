@@ -7,24 +7,27 @@ a source is accepted only when its first line is exactly the questions or the
 answers header.  A reordered header, an HTML error page saved as ``.csv`` or a
 note is never read by position.
 
-Parsing runs in a ``mapInPandas`` task per batch of files: archives are read
-in memory with :mod:`zipfile` (never extracted to disk) and each member is
-decoded and parsed as a stream by :mod:`csv`, which keeps quoted newlines and
-doubled quotes; no member is ever held as one string.  The output is one
-row per source (``record_no = 0``) plus one row per data record
+Archives are split into their members first
+(:mod:`tableflow.sources.archives`), which are then parsed side by side, each
+as a stream by :mod:`csv`, which keeps quoted newlines and doubled quotes.  The
+output is one row per source (``record_no = 0``) plus one row per data record
 (``record_no >= 1``) holding the raw field texts, so a single pass feeds both
-the file check and the typed tables.  Output batches are bounded by rows and
-input batches by Spark's ``spark.sql.execution.arrow.maxBytesPerBatch``, so a
-large archive does not have to fit in one Arrow batch.  A single archive
-cannot be split, so each file is parsed by one task.
+the file check and the typed tables.  Output batches are bounded by rows.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableflow.functions.casts import whole_number
+from tableflow.sources.archives import BROKEN, csv_text, split_sources
 
 # Header lines of the two CSV exports, as they must appear on the first line.
 QUESTIONS_HEADER = "Id,OwnerUserId,CreationDate,ClosedDate,Score,Title,Body"
@@ -33,102 +36,52 @@ ANSWERS_HEADER = "Id,OwnerUserId,CreationDate,ParentId,Score,Body"
 PARSED_SCHEMA = "path string, member string, kind string, records bigint, record_no bigint, fields array<string>"
 
 
-def _make_parser(questions_header: str, answers_header: str, batch_rows: int):
-    """Build the per-batch parser; it only uses the standard library and pandas."""
-
-    def parse(batches):
-        import csv
-        import io
-        import sys
-        import zipfile
-        import zlib
+HEADERS = {QUESTIONS_HEADER: "questions", ANSWERS_HEADER: "answers"}
 
-        import pandas as pd
-
-        csv.field_size_limit(sys.maxsize)
-        damaged = (zipfile.BadZipFile, zlib.error, OSError, ValueError, NotImplementedError, EOFError, RuntimeError)
-        headers = {questions_header: "questions", answers_header: "answers"}
-        out = {"path": [], "member": [], "kind": [], "records": [], "record_no": [], "fields": []}
-
-        def emit(path, member, kind, records, record_no, fields):
-            out["path"].append(path)
-            out["member"].append(member)
-            out["kind"].append(kind)
-            out["records"].append(records)
-            out["record_no"].append(record_no)
-            out["fields"].append(fields)
-
-        def flush():
-            frame = pd.DataFrame(out)
-            for values in out.values():
-                values.clear()
-            return frame
-
-        def source(path, member, name, raw):
-            """Emit one source and its records from the binary stream ``raw``.
-
-            The stream is decoded and parsed incrementally, so a large member
-            never sits in memory as text; full output batches are yielded.
-            """
-            if not name.endswith(".csv"):
-                emit(path, member, "ignored", None, 0, None)
-                return
-            text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
-            first = text.readline()
-            first = first[:-1] if first.endswith("\n") else first
-            first = first[:-1] if first.endswith("\r") else first
-            kind = headers.get(first)
-            if kind is None:
-                emit(path, member, "bad_header", None, 0, None)
-                return
-            count = 0
-            for record in csv.reader(text, delimiter=",", quotechar='"', doublequote=True):
-                if not record:
-                    continue
-                count += 1
-                emit(path, member, kind, None, count, record)
-                if len(out["path"]) >= batch_rows:
-                    yield flush()
-            emit(path, member, kind, count, 0, None)
-
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                data = bytes(content) if content is not None else b""
-                if data[:4] in (b"PK\x03\x04", b"PK\x05\x06"):  # the latter has no members
-                    try:
-                        archive = zipfile.ZipFile(io.BytesIO(data))
-                        members = [m for m in archive.infolist() if not m.is_dir()]
-                    except damaged:
-                        emit(path, None, "unreadable", None, 0, None)
-                        continue
-                    for info in members:
-                        # A first pass finds damage and encryption, so that a rejected member gives no rows.
-                        try:
-                            with archive.open(info) as raw:
-                                while raw.read(1 << 20):
-                                    pass
-                        except damaged:
-                            emit(path, info.filename, "unreadable", None, 0, None)
-                            continue
-                        with archive.open(info) as raw:
-                            yield from source(path, info.filename, info.filename, raw)
-                else:
-                    yield from source(path, None, path, io.BytesIO(data))
-                if len(out["path"]) >= batch_rows:
-                    yield flush()
-        if out["path"]:
-            yield flush()
 
-    return parse
+def _first_line(text: io.TextIOWrapper) -> str:
+    line = text.readline()
+    line = line[:-1] if line.endswith("\n") else line
+    return line[:-1] if line.endswith("\r") else line
 
 
-def unpack_landed(landed: DataFrame, batch_rows: int = 10_000) -> DataFrame:
+def unpack_landed(landed: DataFrame, records: bool = True, batch_rows: int = 10_000) -> DataFrame:
     """Sources and raw records of landed files (see module doc).
 
     ``landed`` needs ``path`` and ``content``; only those columns are read.
+    Without ``records`` sources are only classified, not parsed, and have no
+    record count.
     """
-    parser = _make_parser(QUESTIONS_HEADER, ANSWERS_HEADER, batch_rows)
-    return landed.select("path", "content").mapInPandas(parser, PARSED_SCHEMA)
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        csv.field_size_limit(sys.maxsize)
+        rows: list[tuple] = []
+
+        def frame() -> pd.DataFrame:
+            return pd.DataFrame(rows, columns=["path", "member", "kind", "records", "record_no", "fields"])
+
+        for batch in batches:
+            for path, member, form, content in zip(*(batch[c] for c in ("path", "member", "form", "content"))):
+                count = None
+                if not (member or path).endswith(".csv") and (member or form != BROKEN):
+                    kind = "ignored"
+                elif (text := csv_text(form, content)) is None:
+                    kind = "unreadable"
+                else:
+                    kind = HEADERS.get(_first_line(text), "bad_header")
+                    if records and kind != "bad_header":
+                        count = 0
+                        for record in csv.reader(text):
+                            if record:
+                                count += 1
+                                rows.append((path, member, kind, None, count, record))
+                                if len(rows) >= batch_rows:
+                                    yield frame()
+                                    rows = []
+                rows.append((path, member, kind, count, 0, None))
+        yield frame()
+
+    return split_sources(landed).mapInPandas(parse, PARSED_SCHEMA)
 
 
 def source_summary(parsed: DataFrame) -> DataFrame:

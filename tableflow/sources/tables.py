@@ -26,6 +26,8 @@ USERS_SCHEMA_REQUIRED = (
 )
 # Files found in the landing folder, with their bytes.
 LANDED_FILES_SCHEMA = "path string, modified_at timestamp, size_bytes bigint, content binary"
+# Files in order of arrival, which may be long after their modification time.
+ARRIVED_FILES_SCHEMA = "path string, modified_at timestamp, arrived_at timestamp, size_bytes bigint, content binary"
 # Load log of landed files.
 LOADED_INPUTS_SCHEMA = "path string, loaded_at timestamp, rows_loaded bigint"
 # Daily runs already done (run_day is a local day).
@@ -37,6 +39,7 @@ SCHEMAS = {
     "responses": RESPONSES_SCHEMA,
     "users": USERS_SCHEMA,
     "landed_files": LANDED_FILES_SCHEMA,
+    "arrived_files": ARRIVED_FILES_SCHEMA,
     "loaded_inputs": LOADED_INPUTS_SCHEMA,
     "finished_days": FINISHED_DAYS_SCHEMA,
 }
