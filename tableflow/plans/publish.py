@@ -12,12 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableflow.functions.calendar import utc_date
 from tableflow.functions.responses import USER_COLUMNS
 from tableflow.operators.relational import require_not_null
 from tableflow.plans.qa import count_answers_per_question, normalise_answers, normalise_questions
 from tableflow.sources.files import csv_export, csv_ingest, csv_parts_scan, json_export, json_scan
-from tableflow.sources.landing import answer_records, question_records, source_summary, stage_parsed, unpack_landed
-from tableflow.sources.snapshots import publish_snapshot, read_snapshot, table_ensure, table_replace
+from tableflow.sources.landing import (
+    PARSED_SCHEMA,
+    answer_records,
+    question_records,
+    source_summary,
+    stage_parsed,
+    unpack_landed,
+)
+from tableflow.sources.snapshots import publish_snapshot, publish_together, read_snapshot, table_ensure, table_replace
 from tableflow.sources.tables import ANSWERS_SCHEMA, QUESTIONS_SCHEMA, USERS_SCHEMA_REQUIRED, read_table
 from tableflow.sources.workspace import run_dir
 
@@ -88,30 +96,81 @@ def answers_per_question_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+class MissingInput(ValueError):
+    """A run of the Q&A job found no source of some kind; ``kinds`` names them."""
+
+    def __init__(self, kinds: list[str]):
+        super().__init__(f"no landed source of: {', '.join(kinds)}")
+        self.kinds = kinds
+
+
+def require_inputs(sources: DataFrame) -> None:
+    """Raise :class:`MissingInput` unless there is an accepted source of questions and one of answers."""
+    found = {r["kind"] for r in sources.select("kind").distinct().collect()}
+    missing = [kind for kind in ("questions", "answers") if kind not in found]
+    if missing:
+        raise MissingInput(missing)
+
+
+def load_parsed(parsed: DataFrame, workdir: str) -> dict[str, DataFrame]:
+    """Replace the questions, answers and outputs tables by those of ``parsed``; returns them.
+
+    Owner ids and dates are normalised, and rejected sources are listed in
+    ``<workdir>/rejected``.  The counts are exported as headered CSV parts and
+    imported again.  Raises :class:`MissingInput` before it writes anything.
+    """
+    spark, summary = parsed.sparkSession, source_summary(parsed)
+    require_inputs(summary)
+    rejected = summary.filter(F.col("kind").isin("bad_header", "unreadable"))
+    rejected.select("path", "member", F.lit("bad header").alias("reason")).write.mode("overwrite").parquet(f"{workdir}/rejected")
+    questions = normalise_questions(question_records(parsed).drop("path", "member"))
+    answers = normalise_answers(answer_records(parsed).drop("path", "member"))
+    export_counts(count_answers_per_question(questions, answers), f"{workdir}/export")
+    outputs = import_counts(spark, f"{workdir}/export")
+    return publish_together({"questions": questions, "answers": answers, "outputs": outputs}, workdir)
+
+
 def qa_job(spark: SparkSession, landed: DataFrame, workdir: str) -> DataFrame:
     """The whole Q&A job from landed files to the published outputs table.
 
     Unpacks archives and CSVs (zip detected by content), rejects and lists
-    sources whose header is neither accepted one, replaces the questions
-    and answers tables with the loaded rows, owner ids and dates normalised,
-    counts answers per question, exports the counts as headered CSV parts and
-    re-imports them into the outputs table, replacing it.  Without any
-    questions or any answers source it raises ``ValueError`` and leaves the
-    tables as they are.
+    sources whose header is neither accepted one, and replaces the questions,
+    answers and outputs tables together.  Without any questions or any answers
+    source it raises :class:`MissingInput` before it writes anything.
     """
+    require_inputs(source_summary(unpack_landed(landed, records=False)))
     parsed = stage_parsed(unpack_landed(landed), f"{workdir}/parsed")
-    summary = source_summary(parsed)
-    summary.filter(F.col("kind").isin("bad_header", "unreadable")).select(
-        "path", "member", F.lit("bad header").alias("reason")
-    ).write.mode("overwrite").parquet(f"{workdir}/rejected")
-    found = {r["kind"] for r in summary.filter(F.col("kind").isin("questions", "answers")).select("kind").distinct().collect()}
-    missing = {"questions", "answers"} - found
-    if missing:
-        raise ValueError(f"no landed source of: {', '.join(sorted(missing))}")
-    questions = table_replace(normalise_questions(question_records(parsed).drop("path", "member")), f"{workdir}/questions")
-    answers = table_replace(normalise_answers(answer_records(parsed).drop("path", "member")), f"{workdir}/answers")
-    export_counts(count_answers_per_question(questions, answers), f"{workdir}/export")
-    return publish_outputs(spark, f"{workdir}/export", f"{workdir}/outputs")
+    return load_parsed(parsed, workdir)["outputs"].select("Id", "number_of_answers")
+
+
+RUNS_SCHEMA = "run_day date, missing string, question_rows bigint, answer_rows bigint, answered_questions bigint"
+
+
+def replay_daily_runs(spark: SparkSession, landed: DataFrame, workdir: str) -> DataFrame:
+    """Run the Q&A job once for each UTC day on which files were modified, with all files up to that day.
+
+    A run without questions or without answers fails and leaves all tables as
+    they are; later days still run.  Returns the run log, ``<workdir>/runs``:
+    the missing inputs of each day, or the rows loaded and the questions with an
+    answer.  The files are unpacked once, and each day reads what it needs.
+    """
+    days = landed.select("path", utc_date("modified_at").alias("run_day"))
+    parsed = unpack_landed(landed).join(days, "path")
+    parsed.write.mode("overwrite").partitionBy("run_day").parquet(f"{workdir}/parsed")
+    parsed = spark.read.schema(f"{PARSED_SCHEMA}, run_day date").parquet(f"{workdir}/parsed")
+    for day in [r["run_day"] for r in days.select("run_day").distinct().orderBy("run_day").collect()]:
+        try:
+            tables = load_parsed(parsed.filter(F.col("run_day") <= F.lit(day)).drop("run_day"), f"{workdir}/tables")
+            record = (day, None, *(tables[name].count() for name in ("questions", "answers", "outputs")))
+        except MissingInput as error:
+            record = (day, ",".join(error.kinds), None, None, None)
+        spark.createDataFrame([record], RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{workdir}/runs")
+    return spark.read.schema(RUNS_SCHEMA).parquet(f"{workdir}/runs") if days.head(1) else spark.createDataFrame([], RUNS_SCHEMA)
+
+
+def qa_etl_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the daily Q&A job over the landed files; one row of the run log for each day."""
+    return replay_daily_runs(spark, read_table(spark, tables_dir, "landed_files"), run_dir(spark, "qa_etl_daily_runs"))
 
 
 def qa_etl(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableflow.functions.calendar import local_day
@@ -30,19 +30,21 @@ from tableflow.sources.tables import USERS_SCHEMA, read_table
 from tableflow.sources.workspace import run_dir
 
 KEY = "email"
-STAGED_SCHEMA = "seq bigint, " + USERS_SCHEMA
+# A fetch is newer with a greater seq; equal ones go by the time of the fetch, in microseconds.
+FETCH = ("seq", "fetched_us")
+STAGED_SCHEMA = "seq bigint, fetched_us bigint, " + USERS_SCHEMA
 
 # ------------------------------------------------------------- transforms
 
 
 def decoded(responses: DataFrame) -> DataFrame:
-    """Responses with the decoded columns of :func:`decode_bodies`."""
-    return decode_bodies(responses, "body")
+    """Responses with ``fetched_us`` and the decoded columns of :func:`decode_bodies`."""
+    return decode_bodies(responses, "body").withColumn("fetched_us", F.unix_micros("fetched_at"))
 
 
 def flat_valid_users(responses: DataFrame) -> DataFrame:
-    """``seq`` plus the six user columns of every valid response row."""
-    return decoded(responses).filter(F.col("valid")).select("seq", *USER_COLUMNS)
+    """The columns ``FETCH`` and the six user columns of every valid response row."""
+    return decoded(responses).filter(F.col("valid")).select(*FETCH, *USER_COLUMNS)
 
 
 def rejected_fetches(responses: DataFrame) -> DataFrame:
@@ -51,8 +53,8 @@ def rejected_fetches(responses: DataFrame) -> DataFrame:
 
 
 def apply_users(current: DataFrame, flat: DataFrame) -> DataFrame:
-    """Upsert flat users (with ``seq``) onto ``current``: the latest fetch wins."""
-    return upsert(current.select(*USER_COLUMNS), flat.select("seq", *USER_COLUMNS), [KEY], "seq")
+    """Upsert flat users (with the columns ``FETCH``) onto ``current``: the latest fetch wins."""
+    return upsert(current.select(*USER_COLUMNS), flat.select(*FETCH, *USER_COLUMNS), [KEY], "seq")
 
 
 def ingest_users(responses: DataFrame, users: DataFrame) -> DataFrame:
@@ -123,13 +125,13 @@ def user_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def users_json_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flat valid users staged as JSON Lines and read back by field name."""
     flat = flat_valid_users(_responses(spark, tables_dir))
-    return json_stage(flat, f"{run_dir(spark, 'users_json_stage')}/staging", STAGED_SCHEMA)
+    return json_stage(flat, f"{run_dir(spark, 'users_json_stage')}/staging", STAGED_SCHEMA).select("seq", *USER_COLUMNS)
 
 
 def users_csv_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flat valid users staged as headerless CSV and read back by position."""
     flat = flat_valid_users(_responses(spark, tables_dir))
-    return headerless_csv_stage(flat, f"{run_dir(spark, 'users_csv_stage')}/staging", STAGED_SCHEMA)
+    return headerless_csv_stage(flat, f"{run_dir(spark, 'users_csv_stage')}/staging", STAGED_SCHEMA).select("seq", *USER_COLUMNS)
 
 
 def users_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,11 +167,11 @@ def run_user_ingest(
     current = read_snapshot(spark, users_root)
     # The bodies are parsed once; only the narrow decoded columns are kept
     # (spilling to disk if needed) for the quarantine and the staging.
-    d = decoded(responses).select("seq", "fetched_at", "valid", "reason", *USER_COLUMNS)
+    d = decoded(responses).select(*FETCH, "fetched_at", "valid", "reason", *USER_COLUMNS)
     d = d.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         quarantine(d.filter(~F.col("valid")), f"{workdir}/quarantine")
-        flat = d.filter(F.col("valid")).select("seq", *USER_COLUMNS)
+        flat = d.filter(F.col("valid")).select(*FETCH, *USER_COLUMNS)
         if staging == "csv":
             latest = latest_per_key(flat, [KEY], "seq").select(*USER_COLUMNS)
             staged = headerless_csv_stage(latest, f"{workdir}/staging", USERS_SCHEMA)
@@ -233,7 +235,7 @@ def country_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     columns, which a hot address cannot skew - and the latest country is a
     partial aggregate, so no address's fetches meet in one task.
     """
-    flat = flat_valid_users(_responses(spark, tables_dir)).select("seq", KEY, "country")
+    flat = flat_valid_users(_responses(spark, tables_dir)).select(*FETCH, KEY, "country")
     spread = flat.select(KEY, "country").distinct().groupBy(KEY).agg(F.count(F.lit(1)).alias("countries"))
     latest = latest_per_key(flat, [KEY], "seq").select(KEY, F.col("country").alias("latest_country"))
     return spread.filter(F.col("countries") >= 2).join(latest, KEY).select(KEY, "countries", "latest_country")
@@ -337,6 +339,42 @@ def users_as_of_day(spark: SparkSession, tables_dir: str, day: dt.date = dt.date
     return ingest_users(responses.drop("local_day"), read_table(spark, tables_dir, "users"))
 
 
+def user_history(responses: DataFrame, users: DataFrame, start: dt.date = SCHEDULE_START) -> DataFrame:
+    """Every daily users table at once: one row for each e-mail and unbroken run of days with the same values.
+
+    The table of a day holds the stored ``users`` with all valid fetches up to
+    that local day applied.  Days run from ``start``, or the first fetch if
+    earlier, to the last fetch; ``from_day`` and ``to_day`` are the ends of a
+    run.  Only changes are compared: each e-mail has one row for each day on
+    which it was fetched, however often that was.
+    """
+    fetches = decoded(_with_local_day(responses))
+    first, last = fetches.agg(F.min("local_day"), F.max("local_day")).first()
+    start = min(start, first or start)
+    flat = fetches.filter(F.col("valid")).select("local_day", *FETCH, *USER_COLUMNS)
+    never = [F.lit(None).cast("bigint").alias(c) for c in FETCH]
+    # Stored rows come from before the first day.
+    stored = users.select(F.date_sub(F.lit(start), 1).alias("local_day"), *never, *USER_COLUMNS)
+    changes = latest_per_key(flat, ["local_day", KEY], "seq").unionByName(stored)
+    days = Window.partitionBy(KEY).orderBy("local_day")
+    values = [c for c in USER_COLUMNS if c != KEY]
+    newest = F.max(F.struct(*FETCH, *values)).over(days.rowsBetween(Window.unboundedPreceding, 0))
+    state = changes.select(KEY, "local_day", newest.alias("newest")).select(KEY, "local_day", F.struct(*[f"newest.{c}" for c in values]).alias("state"))
+    before = F.lag("state").over(days)
+    state = state.withColumn("changed", before.isNull() | (before != F.col("state"))).filter("changed")
+    until = F.coalesce(F.date_sub(F.lead("local_day").over(days), 1), F.lit(last).cast("date"))
+    runs = state.select(KEY, "state.*", F.greatest("local_day", F.lit(start)).alias("from_day"), until.alias("to_day"))
+    return runs.filter(F.col("from_day") <= F.col("to_day")).select(KEY, *values, "from_day", "to_day")
+
+
+def users_snapshot_history(spark: SparkSession, tables_dir: str, day: dt.date | None = None) -> DataFrame:
+    """Publish the history of the users table; returns it, or with ``day`` only the rows of that day's table."""
+    history = user_history(_responses(spark, tables_dir), read_table(spark, tables_dir, "users"))
+    root = f"{run_dir(spark, 'users_snapshot_history')}/users"
+    found = read_snapshot(spark, root, version=publish_snapshot(history, root))
+    return found if day is None else found.filter(F.lit(day).between(F.col("from_day"), F.col("to_day")))
+
+
 def user_ingest_daily_replay(
     spark: SparkSession, tables_dir: str, start: dt.date = SCHEDULE_START, until: dt.date | None = None
 ) -> DataFrame:
@@ -346,27 +384,28 @@ def user_ingest_daily_replay(
     so each day's run reads only its own partition.  Run ``d`` upserts that
     partition onto snapshot ``d - 1`` and publishes snapshot ``d``; a failed
     day can be rerun alone from the snapshot before it.  Without ``until``
-    the replay runs through the last local day that has a fetch, so the final
-    table equals a single ingest of the whole feed.  The loop runs once per
-    calendar day of the schedule, not per row.
+    the replay runs through the last local day that has a fetch, and it begins
+    with the first one if that is before ``start``, so the final table equals a
+    single ingest of the whole feed.  The loop runs once per calendar day of
+    the schedule, not per row.
     """
     workdir = run_dir(spark, "user_ingest_daily_replay")
     by_day = f"{workdir}/valid_by_day"
     flat = decoded(_with_local_day(_responses(spark, tables_dir))).filter(F.col("valid"))
-    flat = flat.filter(F.col("local_day") >= F.lit(start))
     if until is not None:
         flat = flat.filter(F.col("local_day") < F.lit(until))
     # Each day's latest fetch per e-mail is picked once for all days (a partial
     # aggregate); every day's run is then a single merge.
-    latest = latest_per_key(flat.select("local_day", "seq", *USER_COLUMNS), ["local_day", KEY], "seq")
+    latest = latest_per_key(flat.select("local_day", *FETCH, *USER_COLUMNS), ["local_day", KEY], "seq")
     latest.hint("rebalance", "local_day").write.mode("overwrite").partitionBy("local_day").parquet(by_day)
-    daily = spark.read.schema(f"seq bigint, {USERS_SCHEMA}, local_day date").parquet(by_day)
+    daily = spark.read.schema(f"{STAGED_SCHEMA}, local_day date").parquet(by_day)
+    first, last = daily.agg(F.min("local_day"), F.max("local_day")).first()
+    start = min(start, first or start)
     if until is None:
-        last = daily.agg(F.max("local_day")).first()[0]
         until = (last + dt.timedelta(days=1)) if last is not None else start
     users_root = f"{workdir}/users"
-    stored = read_table(spark, tables_dir, "users").withColumn("seq", F.lit(None).cast("bigint"))
-    publish_snapshot(stored, users_root, version=0)
+    never = [F.lit(None).cast("bigint").alias(c) for c in FETCH]
+    publish_snapshot(read_table(spark, tables_dir, "users").select(*never, *USER_COLUMNS), users_root, version=0)
     day, version = start, 0
     while day < until:
         version += 1
@@ -430,8 +469,8 @@ decoded AS (
 )
 
 _COLS = ", ".join(USER_COLUMNS)
-# Ties on seq go to the greatest values, as the Spark pick (max of a struct) does.
-_COLS_DESC = ", ".join(f"{c} DESC" for c in USER_COLUMNS)
+# Ties on seq go to the later fetch, then to the greatest values, as the Spark pick (max of a struct) does.
+_COLS_DESC = ", ".join(f"{c} DESC" for c in ("fetched_at", *USER_COLUMNS))
 
 RESPONSE_SCAN_SQL = f"""
 WITH {DECODED_RESPONSES_CTE}
@@ -530,9 +569,9 @@ WHERE landed_at > last_run
 
 COUNTRY_CHANGES_SQL = f"""
 WITH {DECODED_RESPONSES_CTE},
-v AS (SELECT seq, email, country FROM decoded WHERE valid)
+v AS (SELECT seq, fetched_at, email, country FROM decoded WHERE valid)
 SELECT email, count(DISTINCT country) AS countries,
-       max_by(country, (seq, country)) AS latest_country
+       max_by(country, (seq, fetched_at, country)) AS latest_country
 FROM v GROUP BY email HAVING count(DISTINCT country) >= 2
 """
 
@@ -543,3 +582,20 @@ SELECT local_day, count(*) AS new_users FROM first GROUP BY local_day
 """
 
 USERS_AS_OF_DAY_SQL = _upsert_sql("local_day <= DATE '2023-12-31'")
+
+# Day by day, without a look at what changed.
+USERS_SNAPSHOT_HISTORY_SQL = f"""
+WITH {DECODED_RESPONSES_CTE},
+span AS (SELECT least(min(local_day), DATE '2023-11-01') AS a, max(local_day) AS b FROM decoded),
+days AS (SELECT CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+fetched AS (
+  SELECT day, {_COLS} FROM days JOIN decoded ON valid AND local_day <= day
+  QUALIFY row_number() OVER (PARTITION BY day, email ORDER BY seq DESC, {_COLS_DESC}) = 1),
+tables AS (
+  SELECT day, {_COLS} FROM fetched
+  UNION ALL
+  SELECT day, {_COLS} FROM days, users WHERE NOT EXISTS (SELECT 1 FROM fetched f WHERE f.day = days.day AND f.email = users.email)),
+runs AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY {_COLS} ORDER BY day) AS INTEGER) AS run FROM tables)
+SELECT email, firstname, lastname, country, username, password, min(day) AS from_day, max(day) AS to_day
+FROM runs GROUP BY email, firstname, lastname, country, username, password, run
+"""

@@ -99,3 +99,25 @@ def table_ensure(spark: SparkSession, root: str, schema: str) -> DataFrame:
     if not snapshot_versions(spark, root):
         publish_snapshot(spark.createDataFrame([], schema), root)
     return read_snapshot(spark, root)
+
+
+RELEASE_SCHEMA = "name string, version int"
+
+
+def publish_together(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Replace several tables at once; returns their new content.
+
+    Each table gets a new snapshot below ``root``.  A release record that names
+    all the new versions is written last, so :func:`read_release` gives either
+    all old or all new tables, also when a run breaks off in between.
+    """
+    versions = {name: publish_snapshot(df, f"{root}/{name}") for name, df in tables.items()}
+    spark = next(iter(tables.values())).sparkSession
+    publish_snapshot(spark.createDataFrame(list(versions.items()), RELEASE_SCHEMA).coalesce(1), f"{root}/release")
+    return {name: read_snapshot(spark, f"{root}/{name}", version=version) for name, version in versions.items()}
+
+
+def read_release(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` as of the last complete :func:`publish_together` below ``root``."""
+    versions = {r["name"]: r["version"] for r in read_snapshot(spark, f"{root}/release", RELEASE_SCHEMA).collect()}
+    return read_snapshot(spark, f"{root}/{name}", version=versions[name])

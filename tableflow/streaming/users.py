@@ -31,15 +31,18 @@ def ingest_users_stream(stream: DataFrame, stored: DataFrame, workdir: str) -> D
 
     def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
         # Bodies are parsed once; the narrow decoded rows serve both outputs.
-        decoded = decode_bodies(batch).select("seq", "fetched_at", "valid", "reason", *USER_COLUMNS)
+        decoded = decode_bodies(batch).withColumn("fetched_us", F.unix_micros("fetched_at"))
+        decoded = decoded.select("seq", "fetched_us", "fetched_at", "valid", "reason", *USER_COLUMNS)
         decoded = cached[batch_id] = decoded.persist(StorageLevel.MEMORY_AND_DISK)
         rejected = decoded.filter(~F.col("valid")).select("seq", "fetched_at", "reason")
         write_batch(rejected, f"{workdir}/quarantine", batch_id)
-        return decoded.filter(F.col("valid")).select("seq", *USER_COLUMNS)
+        return decoded.filter(F.col("valid")).select("seq", "fetched_us", *USER_COLUMNS)
 
     def release(batch_id: int) -> None:
         decoded = cached.pop(batch_id, None)
         if decoded is not None:
             decoded.unpersist()
 
-    return stream_upsert(stream, stored.select(*USER_COLUMNS), ["email"], "seq", workdir, prepare, release)
+    # The time of the fetch stands before the values, so it settles equal seq.
+    initial = stored.select(F.lit(None).cast("bigint").alias("fetched_us"), *USER_COLUMNS)
+    return stream_upsert(stream, initial, ["email"], "seq", workdir, prepare, release).select(*USER_COLUMNS)

@@ -44,6 +44,11 @@ FEED = [
     (9, at(3, 12), at(3, 12), None),
     (10, at(3, 16), at(9, 1), body(result("Di", "W", "Chile", "di", "p5", "ann@x.org "))),
     (11, at(3, 17), at(3, 17), body(result("Ed", "V", "Mali", None, None, "ed@x.org"))),
+    # A fetch before the schedule starts, and one seq with two fetches of an address: the later one counts.
+    (0, dt.datetime(2023, 10, 29, 20, tzinfo=UTC), at(1, 1), body(result("Gil", "Early", "Mali", "g", "p6", "gil@x.org"))),
+    (13, at(4, 9), at(4, 9), body(result("Hal", "Z", "Peru", "h", "p7", "hal@x.org"))),
+    (13, at(4, 12), at(4, 12), body(result("Hal", "A", "Chad", "h", "p7", "hal@x.org"))),
+    (3, at(5, 9), at(5, 9), body(result("Late", "Lower", "Peru", "h", "p8", "hal@x.org"))),
     (12, at(4, 1), at(4, 1), json.dumps({"results": [{"name": {"first": "F"}, "email": 42}]})),
 ]
 STORED = [
@@ -62,6 +67,8 @@ CASES = {
     "users_upsert": (users.users_upsert, users.USERS_UPSERT_SQL),
     "user_ingest": (users.user_ingest, users.USER_INGEST_SQL),
     "user_ingest_csv_staged": (users.user_ingest_csv_staged, users.USER_INGEST_SQL),
+    "users_snapshot_history": (users.users_snapshot_history, users.USERS_SNAPSHOT_HISTORY_SQL),
+    "user_ingest_daily_replay": (users.user_ingest_daily_replay, users.USER_INGEST_SQL),
     "user_changes": (users.user_changes, users.USER_CHANGES_SQL),
     "users_as_of_day": (users.users_as_of_day, users.USERS_AS_OF_DAY_SQL),
     "users_per_country": (users.users_per_country, users.USERS_PER_COUNTRY_SQL),
@@ -103,9 +110,16 @@ def test_odd_feed_matches_sql(spark, feed_tables, name):
 
 def test_odd_feed_ingest_result(spark, feed_tables):
     got = {r.email: r for r in users.user_ingest(spark, feed_tables).collect()}
-    assert sorted(got) == ["Ann@x.org", "ann@x.org", "ann@x.org ", "empty@x.org", "zed@x.org"]
+    assert sorted(got) == ["Ann@x.org", "ann@x.org", "ann@x.org ", "empty@x.org", "gil@x.org", "hal@x.org", "zed@x.org"]
     assert (got["ann@x.org"].lastname, got["ann@x.org"].country) == ("Lee", "Peru")
+    assert got["hal@x.org"].country == "Chad"
     assert got["Ann@x.org"].firstname == "" and got["zed@x.org"].country == "Tarsis, North"
     reasons = {r.seq: r.reason for r in users.user_validate(spark, feed_tables).collect()}
     assert reasons[4] == "country" and reasons[11] == "username,password" and reasons[12] == "lastname,country,username,password,email"
     assert [reasons[s] for s in (5, 6, 7, 8, 9)] == ["no_result", "no_result", "undecodable", "undecodable", "undecodable"]
+
+
+def test_history_gives_the_table_of_any_day(spark, feed_tables):
+    for day in (dt.date(2023, 10, 30), dt.date(2023, 12, 2), dt.date(2023, 12, 5)):
+        table = users.users_snapshot_history(spark, feed_tables, day).select(*users.USER_COLUMNS)
+        assert rows_of(table.collect()) == rows_of(users.users_as_of_day(spark, feed_tables, day).collect())
