@@ -5,7 +5,7 @@ Features are hashed term frequencies of the title and the tag-stripped body,
 weighted by IDF, plus a few numeric signals (score, body length, number of
 code blocks, title length, whether the owner id is known).  An L1-regularised
 logistic regression is trained on a deterministic 80% of the questions (split
-by a hash of the row, so reruns agree) and scores the held-out 20%; the L1
+by a hash of the row, so reruns agree) and scores all; the L1
 penalty keeps only the terms that help, so uninformative text does not
 drown the numeric signals.
 
@@ -75,18 +75,19 @@ def train_close_model(features: DataFrame) -> PipelineModel:
 
 
 def score_questions(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Id, label and close probability of each row of ``features``."""
+    """Id, label, close probability and whether the row was held out, for each row of ``features``."""
     scored = model.transform(features)
     return scored.select(
         "Id",
         F.col("label").cast("int").alias("closed"),
         vector_to_array("probability").getItem(1).alias("close_probability"),
         F.col("prediction").cast("int").alias("predicted_closed"),
+        "held_out",
     )
 
 
 def question_close_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on 80% of the questions and score the held-out 20%."""
+    """Train on 80% of the questions and score all of them; ``held_out`` marks those not trained on."""
     features = question_features(read_table(spark, tables_dir, "questions"))
     model = train_close_model(features)
-    return score_questions(model, features.filter(F.col("held_out")))
+    return score_questions(model, features)

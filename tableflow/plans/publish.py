@@ -22,10 +22,9 @@ from tableflow.sources.landing import (
     answer_records,
     question_records,
     source_summary,
-    stage_parsed,
     unpack_landed,
 )
-from tableflow.sources.snapshots import publish_snapshot, publish_together, read_snapshot, table_ensure, table_replace
+from tableflow.sources.snapshots import publish_snapshot, publish_together, read_snapshot, staged, table_ensure, table_replace
 from tableflow.sources.tables import ANSWERS_SCHEMA, QUESTIONS_SCHEMA, USERS_SCHEMA_REQUIRED, read_table
 from tableflow.sources.workspace import run_dir
 
@@ -135,12 +134,11 @@ def qa_job(spark: SparkSession, landed: DataFrame, workdir: str) -> DataFrame:
 
     Unpacks archives and CSVs (zip detected by content), rejects and lists
     sources whose header is neither accepted one, and replaces the questions,
-    answers and outputs tables together.  Without any questions or any answers
-    source it raises :class:`MissingInput` before it writes anything.
+    answers and outputs tables together.  The files are unpacked once, into the
+    shared work space; without any questions or any answers source the job then
+    raises :class:`MissingInput` before it writes anything to ``workdir``.
     """
-    require_inputs(source_summary(unpack_landed(landed, records=False)))
-    parsed = stage_parsed(unpack_landed(landed), f"{workdir}/parsed")
-    return load_parsed(parsed, workdir)["outputs"].select("Id", "number_of_answers")
+    return load_parsed(staged(unpack_landed(landed), "qa-parsed"), workdir)["outputs"].select("Id", "number_of_answers")
 
 
 RUNS_SCHEMA = "run_day date, missing string, question_rows bigint, answer_rows bigint, answered_questions bigint"

@@ -259,7 +259,7 @@ def approx_distinct_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
     owners = questions.select(lenient_int("OwnerUserId").alias("owner")).unionByName(
         answers.select(lenient_int("OwnerUserId").alias("owner"))
     )
-    return approx_distinct(owners, "owner", "owners", rsd=0.005)
+    return approx_distinct(owners, "owner", "owners", error=0.02)
 
 
 def answer_scores_per_question(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tableflow.functions.calendar import local_day
 from tableflow.functions.responses import USER_COLUMNS, body_status, decode_bodies
-from tableflow.operators.approx import approx_distinct
+from tableflow.operators.approx import approx_distinct, distinct_sketch
 from tableflow.operators.incremental import missing_days
 from tableflow.operators.keyed import latest_per_key, merge_latest, upsert, upsert_versioned
 from tableflow.sources.files import headerless_csv_stage, json_stage
@@ -284,7 +284,45 @@ def responses_per_local_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_users_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct e-mails among valid fetches per local day."""
     d = decoded(_with_local_day(_responses(spark, tables_dir))).filter(F.col("valid"))
-    return approx_distinct(d, KEY, "users", rsd=0.01, by=["local_day"])
+    return approx_distinct(d, KEY, "users", error=0.04, by=["local_day"])
+
+
+SUMMARY_SCHEMA = "local_day date, sketch binary, landed_at timestamp"
+
+
+def summarise_active_users(responses: DataFrame, store: str) -> None:
+    """Add the valid users of responses not summarised yet to ``store``: one sketch for each local day and run.
+
+    Only responses that landed since the last run are read.  Those of its very
+    last moment are read again, as more may have landed then; a sketch does not
+    change by that.
+    """
+    spark = responses.sparkSession
+    if path_exists(spark, store):
+        last = spark.read.schema(SUMMARY_SCHEMA).parquet(store).agg(F.max("landed_at")).first()[0]
+        responses = responses if last is None else responses.filter(F.col("landed_at") >= F.lit(last))
+    d = decoded(_with_local_day(responses)).filter(F.col("valid"))
+    days = d.groupBy("local_day").agg(distinct_sketch(KEY, 0.04).alias("sketch"), F.max("landed_at").alias("landed_at"))
+    days.write.mode("append").parquet(store)
+
+
+def active_users(spark: SparkSession, store: str, spans: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """Estimated users of the last day, week and 30 days for each local day in ``store``; reads no response."""
+    days = spark.read.schema(SUMMARY_SCHEMA).parquet(store)
+    days = days.groupBy("local_day").agg(F.hll_union_agg("sketch").alias("sketch"))
+    # Each day's sketch counts towards the days that follow.
+    ahead = days.select("sketch", F.posexplode(F.sequence("local_day", F.date_add("local_day", max(spans) - 1))).alias("age", "local_day"))
+    users = [
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < n, F.col("sketch")))).cast("double").alias(f"users_{n}d") for n in spans
+    ]
+    return ahead.groupBy("local_day").agg(F.min("age").alias("age"), *users).filter("age = 0").drop("age")
+
+
+def active_users_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summarise the feed by local day and estimate the active users of each day, week and 30 days."""
+    store = f"{run_dir(spark, 'active_users_rolling')}/days"
+    summarise_active_users(_responses(spark, tables_dir), store)
+    return active_users(spark, store)
 
 
 def late_responses(spark: SparkSession, tables_dir: str) -> DataFrame:

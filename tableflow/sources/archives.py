@@ -12,14 +12,19 @@ from __future__ import annotations
 
 import io
 import struct
+import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Tasks carry the functions of this module along, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SOURCES_SCHEMA = "path string, member string, form string, content binary"
 PLAIN, MEMBER, BROKEN = "plain", "member", "broken"
 
@@ -76,13 +81,14 @@ def _split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def split_sources(landed: DataFrame) -> DataFrame:
-    """One row for each file that is no archive and for each archive member, spread over all tasks.
+    """One row for each file that is no archive and for each archive member, spread over the tasks.
+
+    Adaptive execution keeps tasks of less than a megabyte together.
 
     ``landed`` needs ``path`` and ``content``.  ``content`` of the result is for
     :func:`csv_text`; it is empty where the name does not end in ``.csv``.
     """
-    spread = int(landed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return landed.select("path", "content").mapInPandas(_split, SOURCES_SCHEMA).repartition(spread, F.xxhash64("path", "member"))
+    return landed.select("path", "content").mapInPandas(_split, SOURCES_SCHEMA).repartition(F.xxhash64("path", "member"))
 
 
 def csv_text(form: str, content: bytes | None) -> io.TextIOWrapper | None:
@@ -104,3 +110,10 @@ def csv_text(form: str, content: bytes | None) -> io.TextIOWrapper | None:
         except DAMAGED:
             return None
     return io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
+
+
+def first_line(text: io.TextIOWrapper) -> str:
+    """The next line of ``text`` without its end."""
+    line = text.readline()
+    line = line[:-1] if line.endswith("\n") else line
+    return line[:-1] if line.endswith("\r") else line

@@ -18,7 +18,6 @@ the file check and the typed tables.  Output batches are bounded by rows.
 from __future__ import annotations
 
 import csv
-import io
 import sys
 from collections.abc import Iterator
 
@@ -27,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableflow.functions.casts import whole_number
-from tableflow.sources.archives import BROKEN, csv_text, split_sources
+from tableflow.sources.archives import BROKEN, csv_text, first_line, split_sources
 
 # Header lines of the two CSV exports, as they must appear on the first line.
 QUESTIONS_HEADER = "Id,OwnerUserId,CreationDate,ClosedDate,Score,Title,Body"
@@ -39,18 +38,10 @@ PARSED_SCHEMA = "path string, member string, kind string, records bigint, record
 HEADERS = {QUESTIONS_HEADER: "questions", ANSWERS_HEADER: "answers"}
 
 
-def _first_line(text: io.TextIOWrapper) -> str:
-    line = text.readline()
-    line = line[:-1] if line.endswith("\n") else line
-    return line[:-1] if line.endswith("\r") else line
-
-
-def unpack_landed(landed: DataFrame, records: bool = True, batch_rows: int = 10_000) -> DataFrame:
+def unpack_landed(landed: DataFrame, batch_rows: int = 10_000) -> DataFrame:
     """Sources and raw records of landed files (see module doc).
 
     ``landed`` needs ``path`` and ``content``; only those columns are read.
-    Without ``records`` sources are only classified, not parsed, and have no
-    record count.
     """
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -68,8 +59,8 @@ def unpack_landed(landed: DataFrame, records: bool = True, batch_rows: int = 10_
                 elif (text := csv_text(form, content)) is None:
                     kind = "unreadable"
                 else:
-                    kind = HEADERS.get(_first_line(text), "bad_header")
-                    if records and kind != "bad_header":
+                    kind = HEADERS.get(first_line(text), "bad_header")
+                    if kind != "bad_header":
                         count = 0
                         for record in csv.reader(text):
                             if record:

@@ -12,6 +12,9 @@ catalog with ``MERGE``/transactional tables is available, use it instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tableflow.sources.workspace import run_dir
 
 _PREFIX = "v"
 _WIDTH = 8
@@ -64,6 +67,13 @@ def read_snapshot(spark: SparkSession, root: str, schema: str | None = None, ver
     return reader.parquet(path)
 
 
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a new folder of the shared work space and read back, so that later steps never recompute it."""
+    folder = run_dir(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def publish_snapshot(df: DataFrame, root: str, version: int | None = None) -> int:
     """Write ``df`` as the next snapshot of ``root`` (or as ``version``).
 
@@ -113,8 +123,9 @@ def publish_together(tables: dict[str, DataFrame], root: str) -> dict[str, DataF
     """
     versions = {name: publish_snapshot(df, f"{root}/{name}") for name, df in tables.items()}
     spark = next(iter(tables.values())).sparkSession
-    publish_snapshot(spark.createDataFrame(list(versions.items()), RELEASE_SCHEMA).coalesce(1), f"{root}/release")
-    return {name: read_snapshot(spark, f"{root}/{name}", version=version) for name, version in versions.items()}
+    rows = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(version).alias("version")) for name, version in versions.items()])
+    publish_snapshot(spark.range(1, numPartitions=1).select(F.inline(rows)), f"{root}/release")
+    return {name: spark.read.schema(df.schema).parquet(snapshot_path(f"{root}/{name}", versions[name])) for name, df in tables.items()}
 
 
 def read_release(spark: SparkSession, root: str, name: str) -> DataFrame:

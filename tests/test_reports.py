@@ -57,7 +57,9 @@ def test_sample_is_a_bounded_subset_and_repeatable(spark, sf001):
 
 def test_classifier_beats_the_base_rate_on_held_out_rows(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
-    scored = classifier.question_close_classifier(spark, folder).collect()
+    everything = classifier.question_close_classifier(spark, folder)
+    assert everything.count() == spark.read.parquet(os.path.join(folder, "questions.parquet")).count()
+    scored = everything.filter("held_out").collect()
     assert len(scored) > 100
     positives = [r.close_probability for r in scored if r.closed == 1]
     negatives = [r.close_probability for r in scored if r.closed == 0]
@@ -91,3 +93,18 @@ def test_incremental_load_twice_loads_nothing(spark, sf001, scratch):
     assert first
     second = landing.load_new_files(spark, landed, log, *args, scratch + "/p2").collect()
     assert second == []
+
+
+def test_rolling_users_need_only_new_responses(spark, sf001, scratch):
+    days = duck(sf001).execute(f"WITH {users.DECODED_RESPONSES_CTE} SELECT DISTINCT local_day, email FROM decoded WHERE valid").fetchall()
+    responses = users._responses(spark, sf001)
+    middle = responses.selectExpr("percentile_approx(unix_micros(landed_at), 0.6)").first()[0]
+    # Two runs; the second sees the whole feed but reads what landed later.
+    users.summarise_active_users(responses.filter(f"unix_micros(landed_at) <= {middle}"), scratch)
+    users.summarise_active_users(responses, scratch)
+    for found in (users.active_users(spark, scratch).collect(), users.active_users_rolling(spark, sf001).collect()):
+        assert {r.local_day for r in found} == {d for d, _ in days}
+        for row in found:
+            for span in (1, 7, 30):
+                exact = len({e for d, e in days if 0 <= (row.local_day - d).days < span})
+                assert abs(row[f"users_{span}d"] - exact) <= 0.05 * exact
