@@ -156,10 +156,15 @@ def near_duplicates(
         F.min("doc_id").alias("least"), F.min("text_hash").alias("text_hash"), *[F.min_by(c, "text_hash").alias(c) for c in ("bands", *COMPARED)]
     )
     nodes = stored(nodes, "signatures")
-    bands = nodes.select("node", F.col("node").alias("label"), *COMPARED, F.explode("bands").alias("band"))
+    # Most bands hold one node and end here; what is compared is attached to the others alone.
+    entries = nodes.select("node", F.explode("bands").alias("band"))
+    shared = entries.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low <> high")
+    entries = stored(entries.join(small(stored(shared.select("band"), "signatures")), "band", "left_semi"), "signatures")
+    bands = entries.withColumn("label", F.col("node"))
+    compared = nodes.select("node", *COMPARED)
     links = tried = None
     for keep in PARTNERS:
-        pairs = _candidates(bands, keep, percent)
+        pairs = _candidates(bands.join(compared, "node"), keep, percent)
         if tried is not None:
             pairs = pairs.join(tried, ["node", "first_node"], "left_anti")
         pairs = stored(pairs, "pairs")
@@ -169,7 +174,7 @@ def near_duplicates(
         tried = pairs if tried is None else tried.union(pairs)
         if keep is not None:
             # Only rows of a band that are still apart are compared again, with more partners each time.
-            bands = nodes.select("node", *COMPARED, F.explode("bands").alias("band")).join(components, "node", "left")
+            bands = entries.join(components, "node", "left")
             bands = bands.withColumn("label", F.coalesce("component", "node")).drop("component")
             mixed = bands.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low <> high")
             bands = bands.join(mixed, "band", "left_semi")
