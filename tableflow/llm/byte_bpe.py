@@ -1,6 +1,7 @@
 """Byte-level BPE: token ids of whole texts, and the texts back from the ids.
 
-Merges are replayed over all distinct words of a slice of the corpus at once.
+Merges are replayed over thousands of distinct words of the corpus at once, and
+a task keeps the ids of the words it has met.
 An inverted index leads from each mergeable token pair to the positions where
 it stands; the merges are applied in rank order, each at all its positions,
 and only the pairs next to a merged one are entered anew.  Since no merge
@@ -198,18 +199,6 @@ def encode_texts(
     return with_text_columns(docs, run, "token_ids binary" + ", decoded binary" * decode, text, drop)
 
 
-def decode_ids(encoded: DataFrame, tokens: list[bytes], ids: str = "token_ids") -> DataFrame:
-    """Add ``decoded``, the bytes that the packed ids of each row stand for; null ids stay null."""
-    shared = encoded.sparkSession.sparkContext.broadcast(tokens)
-
-    @F.pandas_udf("binary")
-    def turn(column):
-        known = shared.value
-        return column.map(lambda x: b"".join([known[i] for i in np.frombuffer(x, "<u4").tolist()]), na_action="ignore")
-
-    return encoded.withColumn("decoded", turn(F.col(ids)))
-
-
 def document_token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count of every document, with checksums of its ids and of the text decoded from them."""
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")

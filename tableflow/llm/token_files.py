@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -117,17 +118,22 @@ def tokenize(docs: DataFrame, tokenizer: str, text: str = "text", end_id: int |
     """
     state: list[WordIds] = []
 
-    def encode_words(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in encode_words.tokenizer.encode_batch_fast([w.decode("utf-8") for w in words], add_special_tokens=False)]
-        return np.array([i for ids in found for i in ids], np.uint32), np.array([len(ids) for ids in found], np.int64)
+    def build() -> WordIds:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        library = Tokenizer.from_str(shared.value)
+
+        def encode_words(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+            found = [e.ids for e in library.encode_batch_fast([w.decode("utf-8") for w in words], add_special_tokens=False)]
+            counts = np.fromiter(map(len, found), np.int64, len(found))
+            return np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum())), counts
+
+        return WordIds(encode_words)
 
     def run(texts: Texts, rows: pa.RecordBatch) -> list:
         if not state:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            from tokenizers import Tokenizer
-
-            encode_words.tokenizer = Tokenizer.from_str(shared.value)
-            state.append(WordIds(encode_words))
+            state.append(build())
         starts, ends = texts.words()
         ids, counts = state[0].of(texts, starts, ends)
         bounds = np.concatenate([[0], np.cumsum(counts)])[texts.first(starts)]
@@ -154,8 +160,12 @@ def write_token_files(tokens: DataFrame, folder: str, doc_id: str = "doc_id", id
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for value in batch.column(0):
-                found = np.bincount(np.frombuffer(value.as_buffer() or b"", "<u4"), minlength=len(total))
+            # The ids of all rows lie back to back; nulls hold none.
+            column = batch.column(0)
+            bounds = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
+            if len(column) and bounds[-1] > bounds[0]:
+                ids = np.frombuffer(column.buffers()[2], np.uint8)[bounds[0] : bounds[-1]].view("<u4")
+                found = np.bincount(ids, minlength=len(total))
                 found[: len(total)] += total
                 total = found
         some = np.flatnonzero(total)
