@@ -20,6 +20,8 @@ from tableflow.sources.workspace import run_dir
 BROADCAST_ROWS = 1_000_000
 # Partners that a row of a group is compared with in each pass: rows that found none go on to the next, the last has no limit.
 PARTNERS = (1, 16, None)
+# Groups are compared side by side, about so many rows at a time; a larger group is held whole.
+TOGETHER_ROWS = 1 << 17
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -81,18 +83,20 @@ def group_pairs(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict[str, np.ndarray]] = []
+        n, enough = 0, TOGETHER_ROWS
         for batch in batches:
-            columns = {c: batch.column(i).to_numpy(zero_copy_only=False) for i, c in enumerate(names)}
-            if not batch.num_rows:
+            held.append({c: batch.column(i).to_numpy(zero_copy_only=False) for i, c in enumerate(names)})
+            n += batch.num_rows
+            if n < enough:
                 continue
+            rows = {c: np.concatenate([h[c] for h in held]) for c in names}
             # The last group may go on in the next batch.
-            cut = int(np.searchsorted(columns[key], columns[key][-1], side="left"))
-            if cut or (held and held[-1][key][-1] != columns[key][0]):
-                held.append({c: v[:cut] for c, v in columns.items()})
-                yield pair({c: np.concatenate([h[c] for h in held]) for c in names})
-                held = []
-            held.append({c: v[cut:] for c, v in columns.items()})
-        if held:
+            cut = int(np.searchsorted(rows[key], rows[key][-1], side="left"))
+            if cut:
+                yield pair({c: v[:cut] for c, v in rows.items()})
+            held, n = [{c: v[cut:].copy() for c, v in rows.items()}], n - cut
+            enough = max(TOGETHER_ROWS, 2 * n)
+        if n:
             yield pair({c: np.concatenate([h[c] for h in held]) for c in names})
 
     schema = ", ".join([f"{c} {types[c]}" for c in order] + [f"first_{c} {types[c]}" for c in order])
