@@ -9,8 +9,11 @@ keyed SQL table would do them, expressed on snapshot folders.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tableflow.functions.calendar import utc_date
 from tableflow.functions.responses import USER_COLUMNS
@@ -18,13 +21,20 @@ from tableflow.operators.relational import require_not_null
 from tableflow.plans.qa import count_answers_per_question, normalise_answers, normalise_questions
 from tableflow.sources.files import csv_export, csv_ingest, csv_parts_scan, json_export, json_scan
 from tableflow.sources.landing import (
-    PARSED_SCHEMA,
     answer_records,
     question_records,
     source_summary,
     unpack_landed,
 )
-from tableflow.sources.snapshots import publish_snapshot, publish_together, read_snapshot, staged, table_ensure, table_replace
+from tableflow.sources.snapshots import (
+    publish_snapshot,
+    publish_together,
+    read_snapshot,
+    side_by_side,
+    staged,
+    table_ensure,
+    table_replace,
+)
 from tableflow.sources.tables import ANSWERS_SCHEMA, QUESTIONS_SCHEMA, USERS_SCHEMA_REQUIRED, read_table
 from tableflow.sources.workspace import run_dir
 
@@ -111,24 +121,36 @@ def require_inputs(sources: DataFrame) -> None:
         raise MissingInput(missing)
 
 
-def load_parsed(parsed: DataFrame, workdir: str) -> dict[str, DataFrame]:
-    """Replace the questions, answers and outputs tables by those of ``parsed``; returns them.
+def load_tables(sources: DataFrame, questions: DataFrame, answers: DataFrame, workdir: str) -> dict[str, DataFrame]:
+    """Replace the questions, answers and outputs tables by normalised rows and their counts; returns them.
 
-    Owner ids and dates are normalised, and rejected sources are listed in
+    ``sources`` has one row per landed source; rejected ones are listed in
     ``<workdir>/rejected``.  The counts are exported as headered CSV parts and
     imported again.  Raises :class:`MissingInput` before it writes anything.
     """
-    spark, summary = parsed.sparkSession, source_summary(parsed)
-    require_inputs(summary)
-    rejected = summary.filter(F.col("kind").isin("bad_header", "unreadable"))
-    rejected.select("path", "member", F.lit("bad header").alias("reason")).write.mode("overwrite").parquet(f"{workdir}/rejected")
-    questions = normalise_questions(question_records(parsed).drop("path", "member"))
-    answers = normalise_answers(answer_records(parsed).drop("path", "member"))
-    export_counts(count_answers_per_question(questions, answers), f"{workdir}/export")
+    spark = sources.sparkSession
+    require_inputs(sources)
+    rejected = sources.filter(F.col("kind").isin("bad_header", "unreadable")).select("path", "member", F.lit("bad header").alias("reason"))
+    side_by_side(
+        spark,
+        lambda: rejected.write.mode("overwrite").parquet(f"{workdir}/rejected"),
+        lambda: export_counts(count_answers_per_question(questions, answers), f"{workdir}/export"),
+    )
     outputs = import_counts(spark, f"{workdir}/export")
     return publish_together({"questions": questions, "answers": answers, "outputs": outputs}, workdir)
 
 
+def typed_records(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Questions and answers of ``parsed`` with normalised owner ids and dates, and with their source."""
+    return normalise_questions(question_records(parsed)), normalise_answers(answer_records(parsed))
+
+
+def load_parsed(parsed: DataFrame, workdir: str) -> dict[str, DataFrame]:
+    """:func:`load_tables` for all sources and records of ``parsed``."""
+    questions, answers = (records.drop("path", "member") for records in typed_records(parsed))
+    return load_tables(source_summary(parsed), questions, answers, workdir)
+
+
 def qa_job(spark: SparkSession, landed: DataFrame, workdir: str) -> DataFrame:
     """The whole Q&A job from landed files to the published outputs table.
 
@@ -150,19 +172,30 @@ def replay_daily_runs(spark: SparkSession, landed: DataFrame, workdir: str) -> D
     A run without questions or without answers fails and leaves all tables as
     they are; later days still run.  Returns the run log, ``<workdir>/runs``:
     the missing inputs of each day, or the rows loaded and the questions with an
-    answer.  The files are unpacked once, and each day reads what it needs.
+    answer.  The files are unpacked and their records typed once; each run loads
+    the days it needs.
     """
     days = landed.select("path", utc_date("modified_at").alias("run_day"))
-    parsed = unpack_landed(landed).join(days, "path")
-    parsed.write.mode("overwrite").partitionBy("run_day").parquet(f"{workdir}/parsed")
-    parsed = spark.read.schema(f"{PARSED_SCHEMA}, run_day date").parquet(f"{workdir}/parsed")
+    parsed = staged(unpack_landed(landed), "qa-parsed")
+
+    def by_day(rows: DataFrame, name: str) -> DataFrame:
+        # Few files for each day, as every later run opens them again; a day with many rows is still split.
+        dated = rows.join(days, "path").drop(*([] if name == "sources" else ["path", "member"]))
+        dated.hint("rebalance", "run_day").write.partitionBy("run_day").parquet(f"{workdir}/landed/{name}")
+        return spark.read.schema(dated.schema).parquet(f"{workdir}/landed/{name}")
+
+    questions, answers = typed_records(parsed)
+    landed_rows = {"sources": source_summary(parsed), "questions": questions, "answers": answers}
+    landed_rows = dict(zip(landed_rows, side_by_side(spark, *[partial(by_day, rows, name) for name, rows in landed_rows.items()])))
     for day in [r["run_day"] for r in days.select("run_day").distinct().orderBy("run_day").collect()]:
+        until = [rows.filter(F.col("run_day") <= F.lit(day)).drop("run_day") for rows in landed_rows.values()]
         try:
-            tables = load_parsed(parsed.filter(F.col("run_day") <= F.lit(day)).drop("run_day"), f"{workdir}/tables")
-            record = (day, None, *(tables[name].count() for name in ("questions", "answers", "outputs")))
+            tables = load_tables(*until, f"{workdir}/tables")
+            record = (day, None, *side_by_side(spark, *[tables[name].count for name in ("questions", "answers", "outputs")]))
         except MissingInput as error:
             record = (day, ",".join(error.kinds), None, None, None)
-        spark.createDataFrame([record], RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{workdir}/runs")
+        row = [F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(record, StructType.fromDDL(RUNS_SCHEMA))]
+        spark.range(1, numPartitions=1).select(*row).write.mode("append").parquet(f"{workdir}/runs")
     return spark.read.schema(RUNS_SCHEMA).parquet(f"{workdir}/runs") if days.head(1) else spark.createDataFrame([], RUNS_SCHEMA)
 
 

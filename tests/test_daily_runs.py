@@ -8,10 +8,10 @@ import os
 import duckdb
 import pytest
 
-from tableflow.plans import submit
+from tableflow.plans import publish, submit
 from tableflow.plans.publish import MissingInput, load_parsed, qa_etl_daily_runs, qa_job, replay_daily_runs
 from tableflow.sources.landing import ANSWERS_HEADER, QUESTIONS_HEADER, unpack_landed
-from tableflow.sources.snapshots import path_exists, publish_snapshot, read_release
+from tableflow.sources.snapshots import path_exists, publish_snapshot, read_release, read_snapshot, snapshot_versions
 from test_landing import brute_sources
 
 # Made-up exports.
@@ -36,6 +36,20 @@ def test_a_day_with_a_missing_input_leaves_the_tables_alone(spark, scratch):
     assert read_release(spark, f"{scratch}/tables", "answers").count() == 3
 
 
+def test_records_are_typed_once_for_all_days(spark, scratch, monkeypatch):
+    typed = []
+    for name in ("normalise_questions", "normalise_answers"):
+        plain = getattr(publish, name)
+        monkeypatch.setattr(publish, name, lambda rows, name=name, plain=plain: typed.append(name) or plain(rows))
+    files = landed(spark, ("q.csv", 1, QUESTIONS), ("a.csv", 2, ANSWERS), ("page.csv", 3, b"<html>"), ("again.csv", 4, ANSWERS))
+    runs = replay_daily_runs(spark, files, scratch).orderBy("run_day").collect()
+    assert [r.answer_rows for r in runs] == [None, 2, 2, 4]
+    assert sorted(typed) == ["normalise_answers", "normalise_questions"]
+    # Every successful run has replaced the whole tables, and the rejected sources are those of the last one.
+    assert [read_snapshot(spark, f"{scratch}/tables/answers", version=v).count() for v in snapshot_versions(spark, f"{scratch}/tables/answers")] == [2, 2, 4]
+    assert [r.path for r in spark.read.parquet(f"{scratch}/tables/rejected").collect()] == ["page.csv"]
+
+
 def test_a_missing_input_is_named_before_any_write(spark, scratch):
     with pytest.raises(MissingInput, match="answers"):
         qa_job(spark, landed(spark, ("q.csv", 1, QUESTIONS)), scratch)
