@@ -256,7 +256,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                         pa.array(row["doc_ids"], pa.int64()),
                         pa.array(bounds[:-1] + row["start"] + before[row["part"]]),
                         pa.array(np.diff(bounds)),
-                        pa.array(per_text(ids.astype("<u4"), bounds), pa.binary()),
+                        per_text(ids.astype("<u4"), bounds),
                     ],
                     ["doc_id", "start", "n_tokens", "token_ids"],
                 )

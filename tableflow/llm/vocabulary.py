@@ -99,7 +99,10 @@ class WordIds:
         return self.ids.values[ragged(self.starts.values[place], counts)], counts
 
 
-def per_text(values: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-    """The bytes of ``values`` between consecutive bounds."""
-    data, step = memoryview(np.ascontiguousarray(values)).cast("B"), values.itemsize
-    return [data[a:b] for a, b in zip((bounds[:-1] * step).tolist(), (bounds[1:] * step).tolist())]
+def per_text(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` between consecutive bounds, as a binary array on top of them.
+
+    ``pa.array`` would copy views of ``values`` and never let go of them.
+    """
+    offsets = pa.array(bounds * values.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, offsets.buffers()[1], pa.py_buffer(np.ascontiguousarray(values))])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import random
+import weakref
 import zlib
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tableflow.llm import byte_bpe, contamination, languages, line_dedup, near_duplicates, neighbours, token_files, toxicity, urls
+from tableflow.llm.vocabulary import per_text
 
 ODD = ["", None, " ", "it's they'll 's", "a  b", "a \n b ", "é é", "　 x", "\x85x \x85 \n y", "日本語 😀", "abc" * 3000, "1234567 9x", "!!! ??", "ΣΑΣ ΑΣ."]
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -44,6 +46,15 @@ def test_byte_bpe_equals_the_library(spark, folder):
         assert bytes(row.decoded) == text.encode()
 
 
+def test_token_ids_are_freed_with_their_column():
+    ids = np.arange(6, dtype=np.uint32)
+    column = per_text(ids, np.array([0, 2, 2, 6]))
+    assert column.to_pylist() == [ids[:2].tobytes(), b"", ids[2:].tobytes()]
+    held = weakref.ref(ids)
+    del ids, column
+    assert held() is None
+
+
 def test_token_files_come_back_in_order(spark, folder, scratch):
     path = os.path.join(folder, token_files.TOKENIZER_FILE)
     library = Tokenizer.from_file(path)
