@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -110,6 +111,15 @@ class Coder:
         return ids
 
 
+@lru_cache(maxsize=1)
+def loaded_tokenizer(definition: str):
+    """The tokenizer that all tasks of a worker share; the library keeps the cached words of each one it ever made."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(definition)
+
+
 def tokenize(docs: DataFrame, tokenizer: str, text: str = "text", end_id: int | None = END_ID, drop: tuple[str, ...] = ()) -> DataFrame:
     """Add ``token_ids`` (little-endian 32-bit) by a ``tokenizers`` file that drops white space.
 
@@ -119,10 +129,7 @@ def tokenize(docs: DataFrame, tokenizer: str, text: str = "text", end_id: int |
     state: list[WordIds] = []
 
     def build() -> WordIds:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        library = Tokenizer.from_str(shared.value)
+        library = loaded_tokenizer(shared.value)
 
         def encode_words(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             found = [e.ids for e in library.encode_batch_fast([w.decode("utf-8") for w in words], add_special_tokens=False)]

@@ -55,6 +55,12 @@ def test_token_ids_are_freed_with_their_column():
     assert held() is None
 
 
+def test_tasks_of_a_worker_share_the_tokenizer(folder):
+    with open(os.path.join(folder, token_files.TOKENIZER_FILE), encoding="utf-8") as lines:
+        definition = lines.read()
+    assert token_files.loaded_tokenizer(definition) is token_files.loaded_tokenizer(definition)
+
+
 def test_token_files_come_back_in_order(spark, folder, scratch):
     path = os.path.join(folder, token_files.TOKENIZER_FILE)
     library = Tokenizer.from_file(path)
