@@ -64,7 +64,8 @@ def segments(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _slot(keys: np.ndarray) -> np.ndarray:
-    return (mix(keys) >> np.uint64(38)).astype(np.int64)
+    # The lower bits; the upper ones of a minimizer are mostly zero.
+    return (keys & np.uint64(MAP_BITS - 1)).astype(np.int64)
 
 
 def _packed(rows: pd.DataFrame) -> pd.DataFrame:
@@ -80,11 +81,13 @@ def shared_minimizers(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def run(texts: Texts, rows: pa.RecordBatch) -> list:
         keys, first, last = segments(texts)
         cuts = pa.array(np.searchsorted(first, texts.offsets), pa.int32())
-        return [pa.ListArray.from_arrays(cuts, pa.StructArray.from_arrays([pa.array(_slot(keys)), pa.array(last - first + 1)], ["slot", "n"]))]
+        return [pa.ListArray.from_arrays(cuts, pa.StructArray.from_arrays([pa.array(keys.view(np.int64)), pa.array(last - first + 1)], ["minimizer", "n"]))]
 
-    found = with_text_columns(docs.select("doc_id", "text"), run, "slots array<struct<slot: bigint, n: bigint>>", drop=("text",))
-    found = found.select("doc_id", F.inline("slots")).groupBy("slot")
+    found = with_text_columns(docs.select("doc_id", "text"), run, "found array<struct<minimizer: bigint, n: bigint>>", drop=("text",))
+    found = found.select("doc_id", F.inline("found")).groupBy("minimizer")
     found = found.agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), (F.sum("n") > GROUP_STRINGS).alias("crowded")).filter("a <> b")
+    # Only shared minimizers take a place in the map, so that it stays sparse.
+    found = found.groupBy(F.col("minimizer").bitwiseAND(MAP_BITS - 1).alias("slot")).agg(F.max("crowded").alias("crowded"))
     found = found.select((F.col("slot") / _CHUNK).cast("int").alias("chunk"), (F.col("slot") % _CHUNK).alias("place"), "crowded")
     bits, crowded = np.zeros(MAP_BITS // 8, np.uint8), [np.zeros(0, np.int64)]
     for row in found.groupBy("chunk").applyInPandas(_packed, "chunk int, bits binary, crowded array<bigint>").collect():
@@ -190,10 +193,9 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     key = F.coalesce(F.col(doc_id).cast("bigint"), F.lit(-(1 << 63)))
     source = docs.select(key.alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     # Whole copies are settled by their hash; only the first of them is cut up.
-    first = source.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"))
-    firsts = stored(first, "passages")
-    single = source.join(firsts, "text_hash").filter("doc_id = first_id").dropDuplicates(["text_hash"]).select("doc_id", "text", "text_hash")
+    single = source.groupBy("text_hash").agg(F.min(F.struct("doc_id", "text")).alias("first")).select("first.*", "text_hash")
     single = stored(single, "passages")
+    firsts = single.select("text_hash", F.col("doc_id").alias("first_id"))
     shared, crowded = shared_minimizers(single)
     pieces = grouped_pieces(single, shared, crowded).repartition(F.xxhash64("minimizer")).sortWithinPartitions("minimizer")
     spans = pieces.mapInArrow(_covered, "doc_id bigint, text_hash bigint, begin bigint, end bigint").select("text_hash", "begin", "end")

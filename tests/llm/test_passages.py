@@ -24,6 +24,13 @@ def test_no_task_compares_a_crowded_group(spark, monkeypatch):
     assert {r.text_hash for r in module.crowded_spans(docs, crowded).collect()} == {r.text_hash for r in docs.filter("doc_id > 0").collect()}
 
 
+def test_texts_without_a_common_passage_are_not_compared(spark):
+    rng = random.Random(11)
+    rows = [(i, "".join(rng.choices("abcdefgh", k=20_000))) for i in range(64)]
+    shared, crowded = module.shared_minimizers(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert not shared.any() and not len(crowded)
+
+
 @pytest.mark.parametrize("most", [module.GROUP_STRINGS, 40, 0])
 def test_repeated_passages_equal_the_definition(spark, monkeypatch, most):
     monkeypatch.setattr(module, "GROUP_STRINGS", most)
